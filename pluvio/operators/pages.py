@@ -8,6 +8,7 @@ typing the extracted strings is done with built-in expressions.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 

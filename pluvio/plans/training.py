@@ -97,3 +97,4 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.correlation_matrix(training_rows(spark, tables_dir))
 
 
+
