@@ -64,7 +64,7 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                 order_col: str = "ingest_seq") -> list[int]:
+                 order_col: str | list[str] = "ingest_seq") -> list[int]:
     """Upsert ``batch`` into the store so that the highest ``order_col`` per key wins.
 
     Only the year partitions the batch touches are read, merged and
@@ -78,7 +78,8 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
         return []
     stored = read_store(spark, path, batch.schema).where(F.col("year").isin(years))
     both = stored.unionByName(batch)
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    order = [order_col] if isinstance(order_col, str) else order_col
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy("year").parquet(staging)

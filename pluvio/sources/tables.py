@@ -71,10 +71,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing folder of Parquet files of table ``name`` as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def stream_table(spark: SparkSession, landing_dir: str, name: str,
+                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the files of table ``name`` landing in ``landing_dir`` as a stream.
+
+    ``file_glob`` selects the table's files in a shared landing folder
+    (default ``<name>*.parquet``); each new file is picked up once.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", file_glob or f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(landing_dir)
