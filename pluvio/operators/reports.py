@@ -117,21 +117,21 @@ def rainfall_histogram(spark: SparkSession, obs: DataFrame, bins: int = 50) -> D
     the bin spine is generated and left-joined so empty bins show 0.
     """
     r = with_rain(obs).select("precipitation")
-    stats = r.agg(F.min("precipitation").alias("m"), F.max("precipitation").alias("M")) \
-        .withColumn("w", (F.col("M") - F.col("m")) / bins)
+    stats = r.agg(F.min("precipitation").alias("lo"), F.max("precipitation").alias("hi")) \
+        .withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     v = F.col("precipitation")
     binned = r.crossJoin(F.broadcast(stats)).select(
         F.when(F.col("w") == 0, F.lit(1))
-        .otherwise(F.least(F.floor((v - F.col("m")) / F.col("w")) + 1, F.lit(bins)))
+        .otherwise(F.least(F.floor((v - F.col("lo")) / F.col("w")) + 1, F.lit(bins)))
         .cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("days"))
     spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")) \
         .crossJoin(F.broadcast(stats)).where((F.col("w") > 0) | (F.col("bin") == 1))
     return spine.join(counts, "bin", "left").select(
         "bin",
-        (F.col("m") + (F.col("bin") - 1) * F.col("w")).alias("lower_mm"),
-        F.when(F.col("w") == 0, F.col("m"))
-        .otherwise(F.col("m") + F.col("bin") * F.col("w")).alias("upper_mm"),
+        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower_mm"),
+        F.when(F.col("w") == 0, F.col("lo"))
+        .otherwise(F.col("lo") + F.col("bin") * F.col("w")).alias("upper_mm"),
         F.coalesce("days", F.lit(0)).cast("long").alias("days"))
 
 
