@@ -22,39 +22,44 @@ def trim_ws(c: Column) -> Column:
 
 
 def is_blank(c: Column) -> Column:
-    """True for NULL or text that is empty after trimming."""
-    return c.isNull() | (trim_ws(c) == "")
+    """True for NULL or text that is only white space."""
+    return c.isNull() | c.rlike(r"^\s*$")
 
 
 def parse_number(c: Column) -> Column:
-    """Trimmed text as a double; blank, unparseable and NaN give NULL."""
-    value = trim_ws(c).try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """Text as a double; blank, unparseable and NaN give NULL.
+
+    Spark's cast trims surrounding white space itself, so no regex runs on
+    the hot path.
+    """
+    return F.nanvl(c.try_cast("double"), F.lit(None).cast("double"))
 
 
 def is_unparseable(c: Column) -> Column:
     """True for non-blank text that does not parse as a number."""
-    return (~is_blank(c)) & trim_ws(c).try_cast("double").isNull()
+    return c.isNotNull() & c.try_cast("double").isNull() & ~c.rlike(r"^\s*$")
 
 
 def parse_hourly_tm(c: Column) -> Column:
-    """``yyyy-MM-dd HH:mm`` (optionally ``:00``) of a real date and hour 00-23, as TIMESTAMP_NTZ."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, HOURLY_TM_PATTERN, i).cast("int")
+    """``yyyy-MM-dd HH:mm`` (optionally ``:00``) of a real date and hour 00-23, as TIMESTAMP_NTZ.
+
+    One ``rlike`` checks the shape; the fields are then fixed-position substrings.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
 
     return F.when(
         c.rlike(HOURLY_TM_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.lit(0)),
     )
 
 
 def hourly_tm_fault(c: Column) -> Column:
     """Why an hourly ``tm`` is rejected, or NULL when it is valid."""
-    hour = F.regexp_extract(c, HOURLY_TM_PATTERN, 4)
     return (
         F.when(is_blank(c), "blank")
         .when(~c.rlike(HOURLY_TM_PATTERN), "bad_format")
-        .when(hour == "24", "hour_24")
+        .when(F.substring(c, 12, 2) == "24", "hour_24")
         .when(parse_hourly_tm(c).isNull(), "impossible_time")
     )
 

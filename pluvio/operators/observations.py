@@ -61,34 +61,38 @@ def last_arrival(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def type_daily(raw: DataFrame) -> DataFrame:
     """Landed daily rows typed to the stored schema, plus ``tm_fault`` (NULL when valid)."""
-    obs_date = parse_daily_tm(F.col("tm"))
-    return raw.select(
+    typed = raw.select(
         "station_id",
-        obs_date.alias("obs_date"),
-        F.year(obs_date).alias("year"),
+        parse_daily_tm(F.col("tm")).alias("obs_date"),
         *[parse_number(F.col(src)).alias(dst) for src, dst in DAILY_MEASURES],
         "station_name", "ingest_seq",
-        daily_tm_fault(F.col("tm")).alias("tm_fault"),
+        F.when(parse_daily_tm(F.col("tm")).isNull(), daily_tm_fault(F.col("tm"))).alias("tm_fault"),
     )
+    return typed.select("station_id", "obs_date", F.year("obs_date").alias("year"),
+                        *[dst for _, dst in DAILY_MEASURES], "station_name", "ingest_seq", "tm_fault")
 
 
 def type_hourly(raw: DataFrame) -> DataFrame:
-    """Landed hourly rows typed to the stored schema, plus ``tm_fault`` (NULL when valid)."""
-    ts = parse_hourly_tm(F.col("tm"))
-    return raw.select(
+    """Landed hourly rows typed to the stored schema, plus ``tm_fault`` (NULL when valid).
+
+    The time is parsed once; date, year and hour are derived from the parsed column.
+    """
+    typed = raw.select(
         "station_id",
-        ts.alias("obs_datetime"),
-        F.to_date(ts).alias("obs_date"),
-        F.year(ts).alias("year"),
-        F.hour(ts).alias("hour"),
+        parse_hourly_tm(F.col("tm")).alias("obs_datetime"),
         *[parse_number(F.col(src)).alias(dst) for src, dst in HOURLY_MEASURES],
-        "ingest_seq",
-        hourly_tm_fault(F.col("tm")).alias("tm_fault"),
+        "ingest_seq", "tm",
     )
+    ts = F.col("obs_datetime")
+    return typed.select(
+        "station_id", "obs_datetime", F.to_date(ts).alias("obs_date"), F.year(ts).alias("year"),
+        F.hour(ts).alias("hour"), *[dst for _, dst in HOURLY_MEASURES], "ingest_seq",
+        F.when(ts.isNull(), hourly_tm_fault(F.col("tm"))).alias("tm_fault"))
 
 
 def valid_rows(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("tm_fault").isNull()).drop("tm_fault")
+    time_col = "obs_datetime" if "obs_datetime" in typed.columns else "obs_date"
+    return typed.where(F.col(time_col).isNotNull()).drop("tm_fault")
 
 
 def rejected_rows(raw: DataFrame, grain: str) -> DataFrame:
