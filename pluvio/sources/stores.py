@@ -47,11 +47,12 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list
 
     ``batch`` holds one row per key (the first arrival).  The stored keys of
     the touched years are anti-joined away, so replaying a batch appends
-    nothing.  The batch is materialised in the shared checkpoint folder
-    first, so the count and the write see the same rows even if an executor
-    is lost in between.
+    nothing.  The batch and the new rows are materialised in the shared
+    checkpoint folder, so the batch is computed once and the count and the
+    write see the same rows even if an executor is lost in between.
     """
     storage_root(spark)
+    batch = batch.checkpoint()
     years = _touched_years(batch)
     if not years:
         return 0
@@ -73,6 +74,8 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     partition overwrite; the staged copy is removed afterwards.  Replaying a
     batch gives the same rows.
     """
+    storage_root(spark)
+    batch = batch.checkpoint()
     years = _touched_years(batch)
     if not years:
         return []
