@@ -261,3 +261,11 @@ l AS (SELECT e.*, st.district_id, CASE WHEN ensemble_score <= 20 THEN 0 WHEN ens
       FROM e LEFT JOIN weather_stations st USING (station_id))
 SELECT station_id, obs_date, district_id, ensemble_score, risk_level,
        ['very low', 'low', 'moderate', 'high', 'very high'][risk_level + 1] AS level_name FROM l"""
+
+MODEL_CONFIDENCE_SQL = f"""
+WITH c AS ({CALIBRATED_SQL}), a AS ({COMPARE_MODELS_SQL})
+SELECT c.model, c.station_id, c.obs_date, c.score,
+       CASE WHEN a.model IS NULL THEN 85.0
+            WHEN c.score > 80 OR c.score < 20 THEN least(95.0, coalesce(a.accuracy * 100, 80.0) + 5)
+            ELSE greatest(70.0, coalesce(a.accuracy * 100, 80.0) - 5) END AS confidence
+FROM c LEFT JOIN a ON c.model = a.model"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pluvio.functions.parsing import parse_daily_tm, parse_hourly_tm
 from pluvio.operators import reports as rep
 from pluvio.plans import sql
+from pluvio.plans.evaluation import COMPARE_MODELS_SQL
 from pluvio.operators.metrics import compare_models, latest_scores, model_rank
 from pluvio.operators.observations import HOURLY_KEY, DAILY_KEY
 from pluvio.plans.common import as_ntz, stored_daily, stored_hourly, table
@@ -153,3 +154,17 @@ SELECT 'hourly' AS source, hr.station_id, raw_rows, valid_rows, coalesce(distinc
 UNION ALL
 SELECT 'daily', dr.station_id, raw_rows, valid_rows, coalesce(distinct_keys, 0), first_time, last_time,
        coalesce(heavy_rows, 0) FROM dr LEFT JOIN ds USING (station_id)"""
+
+_MODEL_RANK = ("CASE model WHEN 'random_forest' THEN 0 WHEN 'xgboost' THEN 1 WHEN 'lstm_cnn' THEN 2 "
+               "WHEN 'transformer' THEN 3 ELSE 4 END")
+
+
+def _dashboard_sql() -> str:
+    return f"""
+WITH s AS ({RAINFALL_SUMMARY_SQL}), b AS ({RISK_BAND_COUNTS_SQL}),
+m AS (SELECT model AS best_model, coalesce(f1_score, 0.0) AS best_f1 FROM ({COMPARE_MODELS_SQL})
+      ORDER BY best_f1 DESC, {_MODEL_RANK.replace('model', 'best_model', 1)}, best_model LIMIT 1)
+SELECT s.*, b.*, m.best_model, m.best_f1 FROM s CROSS JOIN b LEFT JOIN m ON TRUE"""
+
+
+DASHBOARD_STATS_SQL = _dashboard_sql()

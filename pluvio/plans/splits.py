@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import splits as sp
+from pluvio.operators.features import FEATURES_16, FEATURES_22, SEQUENCE_9
+from pluvio.plans import sql
 from pluvio.operators.oversample import oversample_minority as oversample
 from pluvio.plans.common import training_rows
 
@@ -56,3 +58,28 @@ def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = sp.sequence_same_step(train)
     keys = sp.stratified_split(train).select(*KEY, "split")
     return oversample(windows.join(keys, KEY).where("split = 'train'").drop("split"))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+SELECT station_id, obs_date,
+       CASE WHEN row_number() OVER (PARTITION BY station_id ORDER BY obs_date)
+                 <= floor(count(*) OVER (PARTITION BY station_id) * 0.8::DOUBLE) THEN 'train' ELSE 'test' END AS split
+FROM ({sql.TRAINING_TABLE_SQL})"""
+
+_CHRONO_TRAIN = f"""(SELECT t.* FROM ({sql.TRAINING_TABLE_SQL}) t JOIN ({CHRONOLOGICAL_SPLIT_SQL}) s
+  ON t.station_id = s.station_id AND t.obs_date = s.obs_date WHERE s.split = 'train')"""
+
+STANDARD_SCALE_SQL = f"WITH tr AS {_CHRONO_TRAIN}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {i + 1} AS position, count({c}) AS n, avg({c}) AS mean, stddev_pop({c}) AS std FROM tr"
+    for i, c in enumerate(FEATURES_16))
+
+MINMAX_SCALE_SQL = f"WITH tr AS {_CHRONO_TRAIN}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {i + 1} AS position, min({c}) AS min, max({c}) AS max FROM tr"
+    for i, c in enumerate(SEQUENCE_9))
+
+CLASS_WEIGHTS_SQL = f"""
+WITH c AS (SELECT flood_risk AS label, count(*) AS rows FROM ({sql.TRAINING_TABLE_SQL})
+           WHERE {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES_22)} GROUP BY 1)
+SELECT label, rows, sum(rows) OVER () / (count(*) OVER () * rows) AS weight FROM c"""

@@ -63,3 +63,25 @@ def refresh_weather_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'weather_snapshot')}/snapshot"
     write_snapshot(latest.crossJoin(F.broadcast(snap_date)), path)
     return latest_snapshot(spark, path).drop("snapshot_date")
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------
+
+
+def _strip(c: str) -> str:
+    return f"""replace(replace(regexp_replace({c}, '<[^>]*>', '', 'g'), '&quot;', '"'), '&amp;', '&')"""
+
+
+CLEAN_NEWS_SQL = f"""
+SELECT result_id, search_term, crawl_no, position + 1 AS no, {_strip('title')} AS title, link,
+       {_strip('description')} AS description, pub_date, collected_at FROM news_results"""
+
+FILTER_WEATHER_NEWS_SQL = f"""
+SELECT * FROM ({CLEAN_NEWS_SQL})
+WHERE {" OR ".join(f"contains(lower(title), '{w}')" for w in news.WEATHER_WORDS)}"""
+
+LATEST_ARTICLES_SQL = """
+SELECT search_term, CAST(rank AS INTEGER) AS rank, result_id, title, link, collected_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY search_term ORDER BY collected_at DESC, position, result_id) AS rank
+  FROM (SELECT result_id, search_term, position, """ + _strip("title") + """ AS title, link, collected_at
+        FROM news_results)) WHERE rank <= 3"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from pluvio.operators import features as feat
+from pluvio.plans import ingest as ingest_sql
 from pluvio.plans import sql
 from pluvio.operators import labels
 from pluvio.operators import reports as rep
@@ -180,3 +181,14 @@ SELECT station_id, obs_datetime, temperature, precipitation, wind_speed, wind_di
        pressure, sea_level_pressure, dew_point, vapour_pressure,
        CAST(date_trunc('hour', obs_datetime) IN (SELECT h FROM hours) AS INTEGER) AS flood_risk
 FROM stored"""
+
+BUILD_COMBINED_DAILY_SQL = f"""
+WITH d AS (SELECT * FROM ({ingest_sql.NORMALIZE_DAILY_SQL})
+           QUALIFY row_number() OVER (PARTITION BY station_id, obs_date ORDER BY ingest_seq DESC) = 1),
+h AS ({ROLLUP_HOURLY_TO_DAILY_SQL}),
+u AS (SELECT station_id, obs_date, 'daily' AS data_type, precipitation, avg_temp, min_temp, max_temp, humidity,
+             wind_speed, sunshine_hours, CAST(NULL AS DOUBLE) AS pressure, is_flood_risk, 0 AS pr FROM d
+      UNION ALL
+      SELECT station_id, obs_date, 'hourly_agg', precipitation, avg_temp, min_temp, max_temp, humidity,
+             wind_speed, sunshine_hours, pressure, is_flood_risk, 1 FROM h)
+SELECT * EXCLUDE (pr) FROM u QUALIFY row_number() OVER (PARTITION BY station_id, obs_date ORDER BY pr) = 1"""
