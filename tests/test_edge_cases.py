@@ -26,6 +26,7 @@ def periods(spark, rows=None):
 
 
 def test_hourly_time_rules(spark):
+    # Landed times made up for the test, including deliberately malformed ones.
     rows = [("2024-01-01 05:00",), ("2024-01-01 05:00:00",), ("2024-01-01 24:00",),
             ("2021-02-30 10:00",), ("",), ("N/A",), (None,)]
     df = spark.createDataFrame(rows, "tm string").select(
@@ -186,6 +187,7 @@ def test_weather_text_typing(spark):
 
 
 def test_page_fields_tolerate_unclosed_tags():
+    # A page made up for the test, deliberately cut off inside an open tag.
     html = ('<div class="temperature_text"><strong>현재 온도-1.5°</strong></div>'
             '<ul class="summary_list"><li class="sort"><span class="desc">2°</span></li>'
             '<li class="sort"><span class="desc">4mm</span></li></ul>'
@@ -197,6 +199,7 @@ def test_page_fields_tolerate_unclosed_tags():
 
 
 def test_envelope_shapes(spark):
+    # Response bodies made up for the test; the last one is deliberately truncated JSON.
     ok = '{"response": {"header": {"resultCode": "00"}, "body": {"items": {"item": %s}}}}'
     rows = [(1, 200, ok % '[{"a": "1"}, {"a": 2}]'), (2, 200, ok % '{"a": "x"}'),
             (3, 200, '{"response": {"header": {"resultCode": "00"}, "body": {"items": ""}}}'),
