@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.byte_bpe import decode_ids, encode_texts
-from pluvio.llm.common import read
+from pluvio.llm.common import read, settle
+from pluvio.llm.quality_model import document_statistics, fit_quality, labelled, score_quality
+from pluvio.llm.simhash import simhash_components
 from pluvio.llm.token_counts import count_tokens
 
 
@@ -35,3 +37,25 @@ def token_digests(encoded: DataFrame, ranks: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and near-duplicate group."""
+    found = simhash_components(read(spark, tables_dir, "documents"))
+    bits = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
+    return found.select("doc_id", bits.alias("fingerprint"), "component_id")
+
+
+def held_out(id_col: str = "doc_id"):
+    """Whether a document is kept from training: a fixed quarter of ids, by checksum; a null id is not."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_quality(spark: SparkSession, tables_dir: str, documents: DataFrame | None = None,
+                     threshold: float = 0.7) -> DataFrame:
+    """Quality score of each document, with the model fitted on the labelled ones outside the held-out quarter."""
+    documents = read(spark, tables_dir, "documents") if documents is None else documents
+    stats = settle(document_statistics(documents).withColumn("held_out", held_out()))
+    model = fit_quality(labelled(stats.where("not held_out"), read(spark, tables_dir, "labels")))
+    return score_quality(stats, model).select(
+        "doc_id", "held_out", "score", F.when(F.col("score") >= threshold, 1).otherwise(0).alias("predicted"))
