@@ -11,6 +11,7 @@ from pluvio.llm.byte_bpe import decode_ids, encode_texts
 from pluvio.llm.common import read, settle
 from pluvio.llm.quality_model import document_statistics, fit_quality, labelled, score_quality
 from pluvio.llm.simhash import simhash_components
+from pluvio.llm.suffix_dedup import remove_repeats
 from pluvio.llm.token_counts import count_tokens
 
 
@@ -59,3 +60,9 @@ def document_quality(spark: SparkSession, tables_dir: str, documents: DataFrame
     model = fit_quality(labelled(stats.where("not held_out"), read(spark, tables_dir, "labels")))
     return score_quality(stats, model).select(
         "doc_id", "held_out", "score", F.when(F.col("score") >= threshold, 1).otherwise(0).alias("predicted"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str, min_bytes: int = 50) -> DataFrame:
+    """What each document loses to strings of ``min_bytes`` bytes that earlier documents hold, and a digest of the rest."""
+    left = remove_repeats(read(spark, tables_dir, "documents"), min_bytes=min_bytes)
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
