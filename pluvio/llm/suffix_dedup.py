@@ -44,16 +44,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_ID = np.iinfo(np.int64).max
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
-# Positions examined at once; a longer text is cut there, which may cost a run but no string.
-SEGMENT = 1 << 19
+# A longer text is examined in pieces of so many strings, which may cut a run but loses no string.
+SEGMENT = 1 << 17
+# Bytes examined at once, so that the arrays made of them stay in a core's cache.
+SCANNED = 1 << 16
 POSITION_BITS = np.uint64(24)
 RUNS_A_FLUSH = 500_000
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """One identifier for each ordered pair of identifiers."""
-    x = a * np.uint64(0x9E3779B97F4A7C15) + b * np.uint64(0xC2B2AE3D27D4EB4F)
-    return x ^ (x >> np.uint64(29))
+    x = a * np.uint64(0x9E3779B97F4A7C15)
+    x += b * np.uint64(0xC2B2AE3D27D4EB4F)
+    x ^= x >> np.uint64(29)
+    return x
 
 
 def refine(data: np.ndarray, length: int, keep: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +92,7 @@ class Runs:
         for doc, text in enumerate(texts):
             for start in range(0, len(text) - min_bytes + 1, SEGMENT):
                 part = text[start:start + SEGMENT + min_bytes - 1]
-                if size + len(part) > 2 * SEGMENT:
+                if parts and size + len(part) > SCANNED:
                     found.append(self._scan(parts, min_bytes))
                     parts, size = [], 0
                 parts.append((doc, start, part))
@@ -129,8 +133,8 @@ def firsts(*keys: np.ndarray) -> np.ndarray:
 
 
 def least_doc(new: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """For each row the first row's document of its group."""
-    return docs[np.flatnonzero(new)][np.cumsum(new) - 1] if len(docs) else docs
+    """For each row the smallest document of its group."""
+    return np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1] if len(docs) else docs
 
 
 def place(ids: np.ndarray, places: int) -> np.ndarray:
@@ -140,6 +144,7 @@ def place(ids: np.ndarray, places: int) -> np.ndarray:
 
 def packed(group: np.ndarray, places: int, columns: dict[str, np.ndarray]) -> pd.DataFrame:
     """One row a group, holding its part of every column as bytes."""
+    group = group.astype(np.uint16 if places < 1 << 16 else np.int64)  # short integers sort in linear time
     order = np.argsort(group, kind="stable")
     cuts = np.searchsorted(group[order], np.arange(places + 1))
     rows = [g for g in range(places) if cuts[g] < cuts[g + 1]]
@@ -160,13 +165,14 @@ def _ask(texts: DataFrame, min_bytes: int, places: int) -> DataFrame:
 
     def flush(docs, anchors, contexts) -> pd.DataFrame:
         docs, anchors, contexts = map(np.concatenate, (docs, anchors, contexts))
-        order = np.lexsort((docs, anchors, contexts))
+        order = np.argsort(contexts)
         docs, anchors, contexts = docs[order], anchors[order], contexts[order]
         new = firsts(contexts, anchors)
         later = docs > least_doc(new, docs)
-        keep = new | (later & firsts(contexts, anchors, docs))
-        docs, anchors, contexts, later = docs[keep], anchors[keep], contexts[keep], later[keep]
-        order = np.argsort(docs, kind="stable")  # neighbouring equal ids shrink in the shuffle
+        own = np.flatnonzero(~later)
+        keep = later.copy()
+        keep[own[firsts(np.cumsum(new)[own])]] = True
+        order = np.flatnonzero(keep)[np.argsort(docs[keep])]  # neighbouring equal ids shrink in the shuffle
         docs, anchors, contexts, later = docs[order], anchors[order], contexts[order], later[order]
         return packed(place(anchors, places), places, {
             "doc": docs, "anchor": (anchors >> np.uint64(32)).astype(np.uint32), "context": contexts, "answered": later})
@@ -196,35 +202,43 @@ def _answer_runs(asked: DataFrame, places: int) -> DataFrame:
     def run(group: pd.DataFrame) -> pd.DataFrame:
         docs, anchors = unpacked(group["doc"], np.int64), unpacked(group["anchor"], np.uint32)
         contexts, answered = unpacked(group["context"], np.uint64), unpacked(group["answered"], bool)
-        order = np.lexsort((answered, docs, contexts, anchors))
+        order = np.argsort(contexts)
         docs, anchors, contexts, answered = docs[order], anchors[order], contexts[order], answered[order]
-        new = firsts(anchors, contexts)
-        repeated = (docs > least_doc(new, docs)) | answered
+        new = firsts(contexts, anchors)
+        least = least_doc(new, docs)
+        # contexts of one anchor that begin in different documents may share shorter strings
         heads = np.flatnonzero(new)
-        own, group_new = docs[heads], firsts(anchors[heads])
-        at = np.flatnonzero(group_new)
-        several = (np.minimum.reduceat(own, at) != np.maximum.reduceat(own, at))[np.cumsum(group_new) - 1]
+        heads = heads[np.argsort(anchors[heads])]
+        same = firsts(anchors[heads])
+        several = np.zeros(len(docs), bool)
+        several[heads] = (least_doc(same, least[heads]) != -least_doc(same, -least[heads]))
+        repeated = (docs > least) | answered
+        keep = repeated | several[np.flatnonzero(new)][np.cumsum(new) - 1]
         strings = np.where(repeated, ALL, np.uint64(0))
-        keep = repeated.copy()
-        keep[heads[several]] = True
         return packed(place(docs[keep], places), places, {"doc": docs[keep], "context": contexts[keep], "strings": strings[keep]})
 
     return asked.groupBy("place").applyInPandas(run, ANSWER)
 
 
-def _looked_up(ids: np.ndarray, runs: Runs, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For each run whether it has an answer, and the strings answered for it."""
-    docs, contexts, strings = (unpacked(answers[c], k) for c, k in (("doc", np.int64), ("context", np.uint64), ("strings", np.uint64)))
-    if not len(docs) or not len(runs.doc):
-        return np.zeros(len(runs.doc), bool), np.zeros(len(runs.doc), np.uint64)
-    keys = mixed(docs.astype(np.uint64), contexts)
-    order = np.argsort(keys, kind="stable")
-    new = np.flatnonzero(firsts(keys[order]))
-    keys, strings = keys[order][new], np.bitwise_or.reduceat(strings[order], new)
-    wanted = mixed(ids[runs.doc].astype(np.uint64), runs.context)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    known = keys[at] == wanted
-    return known, np.where(known, strings[at], np.uint64(0))
+class Answers:
+    """The answered strings of a group, by document and context."""
+
+    def __init__(self, packed_rows: pd.DataFrame) -> None:
+        docs, contexts, strings = (unpacked(packed_rows[c], k) for c, k in (("doc", np.int64), ("context", np.uint64), ("strings", np.uint64)))
+        keys = mixed(docs.astype(np.uint64), contexts)
+        order = np.argsort(keys)
+        new = np.flatnonzero(firsts(keys[order]))
+        self.keys = keys[order][new]
+        self.strings = np.bitwise_or.reduceat(strings[order], new) if len(new) else strings
+
+    def of(self, ids: np.ndarray, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
+        """For each run whether it has an answer, and the strings answered for it."""
+        if not len(self.keys):
+            return np.zeros(len(runs.doc), bool), np.zeros(len(runs.doc), np.uint64)
+        wanted = mixed(ids[runs.doc].astype(np.uint64), runs.context)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        known = self.keys[at] == wanted
+        return known, np.where(known, self.strings[at], np.uint64(0))
 
 
 def _spread(low: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,7 +249,7 @@ def _spread(low: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sliced(group: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
-    """Rows of a group of packed texts with their bytes, about a segment's worth at a time."""
+    """Rows of a group of packed texts with their bytes, about a segment of text at a time."""
     unzip = zstandard.ZstdDecompressor().decompress
     cut = (np.cumsum(group["size"].to_numpy()) // SEGMENT) if len(group) else []
     for _, part in group.groupby(cut, sort=False):
@@ -246,10 +260,10 @@ def _examine(texts: DataFrame, answers: DataFrame, min_bytes: int, places: int)
     """Round 2: contexts that an anchor's documents do not share, compared string by string."""
 
     def send(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out, answered = [], Answers(answers)
         for part, raw in _sliced(group):
             ids, runs = part["id"].to_numpy(np.int64), Runs(raw, min_bytes)
-            known, strings = _looked_up(ids, runs, answers)
+            known, strings = answered.of(ids, runs)
             open_ = np.flatnonzero(known & (strings == 0))
             rows = [(raw[d][a:a + m + min_bytes]) for d, a, m in zip(runs.doc[open_].tolist(), runs.at[open_].tolist(), runs.more[open_].tolist(), strict=True)]
             out.append(pd.DataFrame({"place": place(runs.anchor[open_], places), "doc": ids[runs.doc[open_]],
@@ -267,7 +281,7 @@ def _examine(texts: DataFrame, answers: DataFrame, min_bytes: int, places: int)
         _, whole = refine(unpacked(group["bytes"], np.uint8), min_bytes, 1)
         at, step = _spread(np.cumsum(sizes) - sizes, sizes - min_bytes)
         row = np.repeat(np.arange(len(docs)), sizes - min_bytes + 1)
-        order = np.lexsort((docs[row], whole[at]))
+        order = np.argsort(whole[at])
         owners = docs[row][order]
         later = order[owners > least_doc(firsts(whole[at][order]), owners)]
         strings = np.zeros(len(docs), np.uint64)
@@ -307,10 +321,10 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                      pa.array(map(squeeze, raw), pa.binary())], names=["place", "id", "size", "packed"])
 
     def cut(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out, answered = [], Answers(answers)
         for part, raw in _sliced(group):
             runs = Runs(raw, min_bytes)
-            _, strings = _looked_up(part["id"].to_numpy(np.int64), runs, answers)
+            _, strings = answered.of(part["id"].to_numpy(np.int64), runs)
             sizes = np.array([len(t) + 1 for t in raw])  # one spare byte keeps removed runs of neighbours apart
             starts = np.cumsum(sizes) - sizes
             hit = np.flatnonzero(strings)
