@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.byte_bpe import decode_ids, encode_texts
 from pluvio.llm.common import read, settle
+from pluvio.llm.decontaminate import find_leaks
 from pluvio.llm.quality_model import document_statistics, fit_quality, labelled, score_quality
 from pluvio.llm.simhash import simhash_components
 from pluvio.llm.suffix_dedup import remove_repeats
@@ -66,3 +67,8 @@ def document_repeats(spark: SparkSession, tables_dir: str, min_bytes: int = 50)
     """What each document loses to strings of ``min_bytes`` bytes that earlier documents hold, and a digest of the rest."""
     left = remove_repeats(read(spark, tables_dir, "documents"), min_bytes=min_bytes)
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with its own or with other values."""
+    return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
