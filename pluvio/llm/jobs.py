@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from pluvio.llm.byte_bpe import decode_ids, encode_texts
 from pluvio.llm.common import read, settle
 from pluvio.llm.decontaminate import find_leaks
-from pluvio.llm.quality_model import document_statistics, fit_quality, labelled, score_quality
+from pluvio.llm.chat import format_turns, read_back
+from pluvio.llm.quality_model import QualityModel, document_statistics, fit_quality, labelled, score_quality
+from pluvio.llm.quality_rules import apply_rules
 from pluvio.llm.simhash import simhash_components
 from pluvio.llm.suffix_dedup import remove_repeats
 from pluvio.llm.token_counts import count_tokens
+from pluvio.llm.warc import read_archives, write_archives
+from pluvio.session import new_run_dir
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,22 +57,46 @@ def held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def document_quality(spark: SparkSession, tables_dir: str, documents: DataFrame | None = None,
-                     threshold: float = 0.7) -> DataFrame:
-    """Quality score of each document, with the model fitted on the labelled ones outside the held-out quarter."""
-    documents = read(spark, tables_dir, "documents") if documents is None else documents
-    stats = settle(document_statistics(documents).withColumn("held_out", held_out()))
-    model = fit_quality(labelled(stats.where("not held_out"), read(spark, tables_dir, "labels")))
-    return score_quality(stats, model).select(
-        "doc_id", "held_out", "score", F.when(F.col("score") >= threshold, 1).otherwise(0).alias("predicted"))
+def train_quality(stats: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality model of the labelled documents outside the held-out quarter."""
+    return fit_quality(labelled(stats.where(~held_out()), labels))
+
+
+def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Quality score of each document, and whether it reaches ``threshold``."""
+    stats = settle(document_statistics(read(spark, tables_dir, "documents")))
+    scored = score_quality(stats, train_quality(stats, read(spark, tables_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         F.when(F.col("score") >= threshold, 1).otherwise(0).alias("predicted"))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str, min_bytes: int = 50) -> DataFrame:
     """What each document loses to strings of ``min_bytes`` bytes that earlier documents hold, and a digest of the rest."""
     left = remove_repeats(read(spark, tables_dir, "documents"), min_bytes=min_bytes)
-    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept", "text_hash")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with its own or with other values."""
     return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with those labelled good as the trusted ones."""
+    trusted = read(spark, tables_dir, "labels").where("quality = 1")
+    return apply_rules(read(spark, tables_dir, "documents"), trusted)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page as it reads back from newly written WARC archives."""
+    path = new_run_dir(spark, "warc")
+    write_archives(read(spark, tables_dir, "pages"), path)
+    page = lambda c: F.expr(f"try_cast(substring_index({c}, ':', -1) as bigint)")
+    return read_archives(spark, path).where("gap is null").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Each conversation as it reads back from its formatted tokens."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return read_back(format_turns(conversations, ranks), ranks)

@@ -145,3 +145,15 @@ def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
             yield pd.Series(model.score(np.stack(batch.to_numpy())) if len(batch) else [], dtype="float64")
 
     return stats.withColumn("score", F.pandas_udf(run, T.DoubleType())("stats"))
+
+
+def text_quality(text_col: str, model: QualityModel):
+    """A column with the quality score of each whole text, empty ones included."""
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        kinds = kind_table()
+        for batch in batches:
+            stats = [statistics(t or "", kinds) for t in batch]
+            yield pd.Series(model.score(np.array(stats)) if stats else [], dtype="float64")
+
+    return F.pandas_udf(run, T.DoubleType())(text_col)

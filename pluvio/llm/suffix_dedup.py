@@ -300,8 +300,9 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A byte goes if a string of ``min_bytes`` bytes covers it that also starts
     in a row with a smaller ``id_col`` (a bigint).  Texts count as UTF-8;
     strings never cross rows and are judged on the input.  Returns ``id_col``,
-    ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the
-    remaining bytes, which may begin or end inside a character).
+    ``text_hash`` (xxhash64 of the input text, which tells rows of one id
+    apart), ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``
+    (the remaining bytes, which may begin or end inside a character).
 
     A null text is empty.  Rows with equal ids do not count as repeats of
     each other; a null id is larger than all others.
@@ -309,6 +310,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     places = partitions(df.sparkSession)
     key = F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long")
     rows = df.select(key.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -317,8 +319,9 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 raw = [t.encode() for t in batch.column(1).slice(start, stop - start).to_pylist()]
                 ids = batch.column(0).slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(place(ids.to_numpy(), places).astype(np.int32)), ids, pa.array(map(len, raw), pa.int64()),
-                     pa.array(map(squeeze, raw), pa.binary())], names=["place", "id", "size", "packed"])
+                    [pa.array(place(ids.to_numpy(), places).astype(np.int32)), ids, batch.column(2).slice(start, stop - start),
+                     pa.array(map(len, raw), pa.int64()), pa.array(map(squeeze, raw), pa.binary())],
+                    names=["place", "id", "text_hash", "size", "packed"])
 
     def cut(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         out, answered = [], Answers(answers)
@@ -337,15 +340,15 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             begins = gone & ~np.append(False, gone[:-1])
             kept = [t if not g.any() else np.frombuffer(t, np.uint8)[~g].tobytes()
                     for t, g in ((t, gone[s:s + len(t)]) for t, s in zip(raw, starts.tolist(), strict=True))]
-            out.append(pd.DataFrame({"id": part["id"].to_numpy(), "n_bytes": sizes - 1, "n_removed": np.add.reduceat(gone, starts, dtype=np.int64),
+            out.append(pd.DataFrame({"id": part["id"].to_numpy(), "text_hash": part["text_hash"].to_numpy(), "n_bytes": sizes - 1, "n_removed": np.add.reduceat(gone, starts, dtype=np.int64),
                                      "n_spans": np.add.reduceat(begins, starts, dtype=np.int64), "kept": kept}))
-        return pd.concat(out) if out else pd.DataFrame({"id": [], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []})
+        return pd.concat(out) if out else pd.DataFrame({"id": [], "text_hash": [], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []})
 
-    texts = rows.mapInArrow(pack, "place int, id long, size long, packed binary")
+    texts = hashed.mapInArrow(pack, "place int, id long, text_hash long, size long, packed binary")
     answers = _answer_runs(_ask(rows, min_bytes, places), places)
     answers = answers.unionByName(_examine(texts, answers, min_bytes, places))
     left = texts.groupBy("place").cogroup(answers.groupBy("place")).applyInPandas(
-        cut, T.StructType([T.StructField("id", T.LongType())] + [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
+        cut, T.StructType([T.StructField("id", T.LongType())] + [T.StructField(n, T.LongType()) for n in ("text_hash", "n_bytes", "n_removed", "n_spans")]
                           + [T.StructField("kept", T.BinaryType())]))
     named = F.when(F.col("id") != NO_ID, F.col("id")).cast(df.schema[id_col].dataType)
-    return left.select(named.alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
+    return left.select(named.alias(id_col), "text_hash", "n_bytes", "n_removed", "n_spans", "kept")
