@@ -15,8 +15,16 @@ from pluvio.session import storage_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+BATCH_BYTES = "4m"
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of a folder that holds a Parquet file or folder per table."""
+    """One table of a folder that holds a Parquet file or folder per table.
+
+    Sets the session's limit on Arrow batches: rows hold whole documents, and
+    Spark's default of 64 MB a batch takes several times that in each worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
