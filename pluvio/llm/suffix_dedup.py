@@ -36,7 +36,6 @@ import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pluvio.llm.common import partitions, text_slices
 
@@ -49,7 +48,9 @@ SEGMENT = 1 << 17
 # Bytes examined at once, so that the arrays made of them stay in a core's cache.
 SCANNED = 1 << 16
 POSITION_BITS = np.uint64(24)
-RUNS_A_FLUSH = 500_000
+RUNS_A_FLUSH = 400_000
+# A task holds one group at a time, so smaller groups need less memory.
+GROUPS_A_PARTITION = 4
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -294,23 +295,27 @@ def _examine(texts: DataFrame, answers: DataFrame, min_bytes: int, places: int)
     return sent.groupBy("place").applyInPandas(compare, ANSWER)
 
 
-def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50) -> DataFrame:
+def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50,
+                   carry: list[str] | None = None) -> DataFrame:
     """What is left of every text once strings seen in smaller documents are removed.
 
     A byte goes if a string of ``min_bytes`` bytes covers it that also starts
     in a row with a smaller ``id_col`` (a bigint).  Texts count as UTF-8;
     strings never cross rows and are judged on the input.  Returns ``id_col``,
-    ``text_hash`` (xxhash64 of the input text, which tells rows of one id
-    apart), ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``
-    (the remaining bytes, which may begin or end inside a character).
+    the columns named in ``carry``, ``n_bytes``, ``n_removed``, ``n_spans``
+    (removed runs) and ``kept`` (the remaining bytes, which may begin or end
+    inside a character).  Carried columns travel with the texts, which saves
+    joining them again.
 
     A null text is empty.  Rows with equal ids do not count as repeats of
     each other; a null id is larger than all others.
     """
-    places = partitions(df.sparkSession)
+    places = GROUPS_A_PARTITION * partitions(df.sparkSession)
     key = F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long")
     rows = df.select(key.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
+    others = df.select(*carry).schema if carry else None
+    loaded = df.select(key.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       (F.to_json(F.struct(*carry)) if carry else F.lit(None).cast("string")).alias("carried"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -321,7 +326,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(place(ids.to_numpy(), places).astype(np.int32)), ids, batch.column(2).slice(start, stop - start),
                      pa.array(map(len, raw), pa.int64()), pa.array(map(squeeze, raw), pa.binary())],
-                    names=["place", "id", "text_hash", "size", "packed"])
+                    names=["place", "id", "carried", "size", "packed"])
 
     def cut(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         out, answered = [], Answers(answers)
@@ -340,15 +345,16 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             begins = gone & ~np.append(False, gone[:-1])
             kept = [t if not g.any() else np.frombuffer(t, np.uint8)[~g].tobytes()
                     for t, g in ((t, gone[s:s + len(t)]) for t, s in zip(raw, starts.tolist(), strict=True))]
-            out.append(pd.DataFrame({"id": part["id"].to_numpy(), "text_hash": part["text_hash"].to_numpy(), "n_bytes": sizes - 1, "n_removed": np.add.reduceat(gone, starts, dtype=np.int64),
+            out.append(pd.DataFrame({"id": part["id"].to_numpy(), "carried": part["carried"], "n_bytes": sizes - 1, "n_removed": np.add.reduceat(gone, starts, dtype=np.int64),
                                      "n_spans": np.add.reduceat(begins, starts, dtype=np.int64), "kept": kept}))
-        return pd.concat(out) if out else pd.DataFrame({"id": [], "text_hash": [], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []})
+        return pd.concat(out) if out else pd.DataFrame({"id": [], "carried": [], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []})
 
-    texts = hashed.mapInArrow(pack, "place int, id long, text_hash long, size long, packed binary")
+    texts = loaded.mapInArrow(pack, "place int, id long, carried string, size long, packed binary")
     answers = _answer_runs(_ask(rows, min_bytes, places), places)
     answers = answers.unionByName(_examine(texts, answers, min_bytes, places))
     left = texts.groupBy("place").cogroup(answers.groupBy("place")).applyInPandas(
-        cut, T.StructType([T.StructField("id", T.LongType())] + [T.StructField(n, T.LongType()) for n in ("text_hash", "n_bytes", "n_removed", "n_spans")]
-                          + [T.StructField("kept", T.BinaryType())]))
+        cut, "id long, carried string, n_bytes long, n_removed long, n_spans long, kept binary")
     named = F.when(F.col("id") != NO_ID, F.col("id")).cast(df.schema[id_col].dataType)
-    return left.select(named.alias(id_col), "text_hash", "n_bytes", "n_removed", "n_spans", "kept")
+    if others:
+        left = left.withColumn("carried", F.from_json("carried", others))
+    return left.select(named.alias(id_col), *[F.col("carried")[c].alias(c) for c in carry or ()], "n_bytes", "n_removed", "n_spans", "kept")
