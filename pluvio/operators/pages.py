@@ -35,10 +35,12 @@ class _Node:
         return [c for c in self.children if isinstance(c, _Node)]
 
     def iter(self):
-        for c in self.children:
-            if isinstance(c, _Node):
-                yield c
-                yield from c.iter()
+        # a stack, as unclosed tags can nest thousands deep
+        waiting = self.elements()[::-1]
+        while waiting:
+            node = waiting.pop()
+            yield node
+            waiting.extend(node.elements()[::-1])
 
     def find_all(self, *classes):
         return [n for n in self.iter() if all(c in n.classes for c in classes)]
@@ -50,15 +52,13 @@ class _Node:
         return None
 
     def text(self):
-        parts = []
-
-        def walk(node):
-            for c in node.children:
-                if isinstance(c, _Node):
-                    walk(c)
-                else:
-                    parts.append(c)
-        walk(self)
+        parts, waiting = [], self.children[::-1]
+        while waiting:
+            c = waiting.pop()
+            if isinstance(c, _Node):
+                waiting.extend(c.children[::-1])
+            else:
+                parts.append(c)
         return "".join(parts).strip()
 
 
@@ -123,6 +123,9 @@ def extract_fields(html: str | None) -> dict:
                 if "mm" in txt and "%" not in txt:
                     rain = txt
                     break
+                if "0mm" in txt and "%" in txt:
+                    rain = "0mm"
+                    break
         if rain is not None:
             break
     out["rain"] = rain if rain is not None else "0mm"

@@ -54,6 +54,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/pluvio/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from pluvio.session import remove_path, storage_root
+from pluvio.session import path_exists, remove_path, storage_root
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -30,10 +29,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a store, or an empty frame of ``schema`` if it does not exist yet."""
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def _touched_years(batch: DataFrame) -> list[int]:
@@ -47,26 +45,43 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list
 
     ``batch`` holds one row per key (the first arrival).  The stored keys of
     the touched years are anti-joined away, so replaying a batch appends
-    nothing.  The batch and the new rows are materialised in the shared
-    checkpoint folder, so the batch is computed once and the count and the
-    write see the same rows even if an executor is lost in between.
+    nothing.  The batch is materialised in the shared checkpoint folder, so it
+    is computed once; the new rows are counted while they are written.
     """
     storage_root(spark)
-    batch = batch.checkpoint()
+    return _append(spark, batch.checkpoint(), path, keys)
+
+
+def _append(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -> int:
     years = _touched_years(batch)
     if not years:
         return 0
     stored = read_store(spark, path, batch.schema).where(F.col("year").isin(years))
-    new_rows = batch.join(stored.select(*keys), keys, "left_anti").checkpoint()
-    n = new_rows.count()
-    if n:
-        new_rows.write.mode("append").partitionBy("year").parquet(path)
-    return n
+    written = Observation()
+    (batch.join(stored.select(*keys), keys, "left_anti").observe(written, F.count(F.lit(1)).alias("n"))
+     .write.mode("append").partitionBy("year").parquet(path))
+    return written.get["n"]
+
+
+def append_first_arrivals(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -> None:
+    """Append unseen keys, and let the lowest ``ingest_seq`` win where a key is stored already.
+
+    Batches may come in any order: a first arrival that is delivered late
+    replaces the row stored in its place.  Only years with such rows are rewritten.
+    """
+    storage_root(spark)
+    batch = batch.checkpoint()
+    years = _touched_years(batch)
+    stored = read_store(spark, path, batch.schema).where(F.col("year").isin(years))
+    earlier = (batch.join(stored.select(*keys, F.col("ingest_seq").alias("_stored")), keys)
+               .where("ingest_seq < _stored").select(*batch.columns))
+    merge_latest(spark, earlier, path, keys, earliest=True)
+    _append(spark, batch, path, keys)
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                 order_col: str | list[str] = "ingest_seq") -> list[int]:
-    """Upsert ``batch`` into the store so that the highest ``order_col`` per key wins.
+                 order_col: str | list[str] = "ingest_seq", earliest: bool = False) -> list[int]:
+    """Upsert ``batch`` into the store so that the highest ``order_col`` per key wins (``earliest``: the lowest).
 
     Only the year partitions the batch touches are read, merged and
     rewritten.  The merged partitions are first staged under the store's
@@ -82,7 +97,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     stored = read_store(spark, path, batch.schema).where(F.col("year").isin(years))
     both = stored.unionByName(batch)
     order = [order_col] if isinstance(order_col, str) else order_col
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() if earliest else F.col(c).desc() for c in order])
     merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy("year").parquet(staging)

@@ -121,6 +121,19 @@ def test_stream_restart_equals_batch(spark, data_root):
         read_table_store(spark, raw), HOURLY_STORE_COLUMNS)
 
 
+def test_late_first_arrivals_win_and_reruns_add_nothing(spark, data_root):
+    raw = read_table(spark, os.path.join(data_root, "odd"), "hourly_readings")
+    d = _scratch()
+    cut = raw.approxQuantile("ingest_seq", [0.5], 0.0)[0]
+    # The later half is delivered first.
+    ingest(spark, raw.where(F.col("ingest_seq") > cut), "hourly", f"{d}/store", f"{d}/q")
+    for _ in range(2):
+        reconcile_late_rows(spark, raw, f"{d}/store", f"{d}/q")
+        assert _rows(spark.read.parquet(f"{d}/store"), HOURLY_STORE_COLUMNS) == _rows(read_table_store(spark, raw), HOURLY_STORE_COLUMNS)
+        held = spark.read.parquet(f"{d}/q")
+        assert held.count() == held.select("ingest_seq").distinct().count() > 0
+
+
 def read_table_store(spark, raw):
     from pluvio.operators.observations import hourly_observations
     return hourly_observations(raw)
