@@ -43,6 +43,25 @@ def risk_level(score: Column) -> Column:
 LEVEL_NAMES = ["very low", "low", "moderate", "high", "very high"]
 
 
+# What to do at each risk level, 0 to 4, and the advice that goes with it.
+LEVEL_ACTIONS = ["normal work", "watch", "prepare", "take measures", "respond now"]
+LEVEL_ADVICE = [
+    ["keep monitoring the weather", "check the forecast regularly"],
+    ["watch the weather", "prepare precautions"],
+    ["monitor rainfall", "inspect flood-prone areas"],
+    ["inspect drainage", "restrict vehicles in low areas", "put response team on standby"],
+    ["inspect drainage", "restrict vehicles in low areas", "put response team on standby"],
+]
+
+
+def level_action(level: Column) -> Column:
+    return F.element_at(F.lit(LEVEL_ACTIONS), level + 1)
+
+
+def level_advice(level: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(a) for a in LEVEL_ADVICE]), level + 1)
+
+
 def level_name(level: Column) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in LEVEL_NAMES]), level + 1)
 

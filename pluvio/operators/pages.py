@@ -175,9 +175,7 @@ def parse_weather_text(fields: DataFrame) -> DataFrame:
         cls.alias("condition_class"), "fine_dust", "ultrafine_dust")
 
 
-def latest_per_city(typed: DataFrame) -> DataFrame:
-    """Each city's page with the latest fetched_at (ties: highest page_id)."""
+def latest_per_city(pages: DataFrame) -> DataFrame:
+    """Each city's page with the latest fetched_at (ties: highest page_id); choose it before parsing."""
     w = Window.partitionBy("city").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return typed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
-        "city", "page_id", "fetched_at", "temperature", "rain_mm", "condition_class",
-        "fine_dust", "ultrafine_dust")
+    return pages.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.rain import level_name, risk_level
+from pluvio.functions.rain import level_action, level_advice, level_name, risk_level
 from pluvio.operators.metrics import MODEL_ORDER, model_rank
 
 # Per-model scoring constants:
@@ -152,6 +152,20 @@ def banded(df: DataFrame, score_col: str = "ensemble_score") -> DataFrame:
     return df.withColumn("risk_level", lvl).withColumn("level_name", level_name(lvl))
 
 
+def district_advisories(scored: DataFrame, districts: DataFrame) -> DataFrame:
+    """Each district's highest station score per day, with its risk level, action and advice.
+
+    Scores equal to six decimals tie, and the lowest station id is named.
+    """
+    s = F.col("ensemble_score")
+    top = scored.where(s.isNotNull()).groupBy("district_id", "obs_date").agg(
+        F.min_by("station_id", F.struct(-F.round(s, 6), F.col("station_id"))).alias("station_id"), F.max(s).alias("risk_score"))
+    level = risk_level(F.col("risk_score"))
+    return top.join(F.broadcast(districts.select("district_id", "district_name")), "district_id").select(
+        "district_id", "obs_date", "district_name", "station_id", "risk_score", level.alias("risk_level"),
+        level_action(level).alias("action"), level_advice(level).alias("advice"))
+
+
 def rule_scores(scen: DataFrame) -> DataFrame:
     """Four model-free scores per scenario ('additive', 'linear', 'offset', 'rain_only') with levels."""
     r, h = F.col("precipitation"), F.col("humidity")

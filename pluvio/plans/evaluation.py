@@ -95,6 +95,14 @@ def score_observations_by_district(spark: SparkSession, tables_dir: str) -> Data
     return spark.read.parquet(path)
 
 
+def district_advisories(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Daily flood advisory of each district; replaces the advisories in ``store``, by default a new folder."""
+    issued = sc.district_advisories(score_observations_by_district(spark, tables_dir), table(spark, tables_dir, "districts"))
+    path = store or f"{new_run_dir(spark, 'district_advisories')}/district_advisories"
+    write_table(issued, path)
+    return spark.read.parquet(path)
+
+
 def mean_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.mean_ensemble(calibrated(spark, tables_dir), ["station_id", "obs_date"])
 
@@ -262,6 +270,18 @@ l AS (SELECT e.*, st.district_id, CASE WHEN ensemble_score <= 20 THEN 0 WHEN ens
 SELECT station_id, obs_date, district_id, ensemble_score, risk_level,
        ['very low', 'low', 'moderate', 'high', 'very high'][risk_level + 1] AS level_name FROM l"""
 
+DISTRICT_ADVISORIES_SQL = f"""
+WITH s AS ({SCORE_OBSERVATIONS_BY_DISTRICT_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY district_id, obs_date ORDER BY round(ensemble_score, 6) DESC, station_id) AS n,
+             max(ensemble_score) OVER (PARTITION BY district_id, obs_date) AS risk_score FROM s JOIN districts USING (district_id))
+SELECT district_id, obs_date, district_name, station_id, risk_score, risk_level,
+       ['normal work', 'watch', 'prepare', 'take measures', 'respond now'][risk_level + 1] AS action,
+       CASE risk_level WHEN 0 THEN ['keep monitoring the weather', 'check the forecast regularly']
+            WHEN 1 THEN ['watch the weather', 'prepare precautions']
+            WHEN 2 THEN ['monitor rainfall', 'inspect flood-prone areas']
+            ELSE ['inspect drainage', 'restrict vehicles in low areas', 'put response team on standby'] END AS advice
+FROM r WHERE n = 1"""
+
 MODEL_CONFIDENCE_SQL = f"""
 WITH c AS ({CALIBRATED_SQL}), a AS ({COMPARE_MODELS_SQL})
 SELECT c.model, c.station_id, c.obs_date, c.score,

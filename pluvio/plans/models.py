@@ -10,8 +10,6 @@ same session reuse the saved models instead of refitting.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +37,10 @@ _FITTED: dict[tuple, dict] = {}
 
 
 def _key(spark: SparkSession, tables_dir: str) -> tuple:
-    return spark.sparkContext.applicationId, os.path.abspath(tables_dir)
+    """Names a session, a table folder and the state of its files, so that new data is fitted anew."""
+    state = [table(spark, tables_dir, name).agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first()
+             for name in ("daily_readings", "flood_periods")]
+    return spark.sparkContext.applicationId, tables_dir.rstrip("/"), *map(tuple, state)
 
 
 def labelled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def _split_keys(table_rows: DataFrame, kind: str) -> DataFrame:
 # ---- per-model fitting -------------------------------------------------------
 
 def _fit_forest(table_rows: DataFrame, kind: str):
-    rows = _split(table_rows.na.drop(subset=FEATURES_22), kind)
+    rows = _split(table_rows, kind).na.drop(subset=FEATURES_22)
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     weights = sp.class_weights(train.withColumnRenamed("label", "flood_risk"))
     model = mdl.forest_pipeline().fit(mdl.with_weights(train, weights))
@@ -82,7 +83,7 @@ def _fit_forest(table_rows: DataFrame, kind: str):
 def _fit_boosted(table_rows: DataFrame, kind: str):
     rows = _split(table_rows, kind)
     train = rows.where("split = 'train'")
-    stats = sp.standard_stats(train)
+    stats = sp.standard_stats(train).checkpoint()
     scaled = sp.apply_standard(rows, stats).na.fill(0.0, subset=FEATURES_16)
     model = mdl.boosted_pipeline().fit(scaled.where("split = 'train'"))
     return model, stats, scaled.where("split = 'test'"), lambda m, df: m.transform(df)
@@ -100,7 +101,7 @@ def _scale_windows(windows: DataFrame, stats: DataFrame) -> DataFrame:
 def _fit_next_day(table_rows: DataFrame, kind: str):
     keys = _split_keys(table_rows, kind)
     train_rows = table_rows.join(keys.where("split = 'train'"), KEY)
-    stats = sp.minmax_stats(train_rows)
+    stats = sp.minmax_stats(train_rows).checkpoint()
     windows = sp.sequence_next_step(table_rows.withColumnRenamed("label", "flood_risk")).join(keys, KEY)
     scaled = mdl.vectorised(_scale_windows(windows, stats))
     model = mdl.perceptron([63, 64, 2], passes=20).fit(scaled.where("split = 'train'"))
@@ -124,8 +125,8 @@ def _array_stats(train: DataFrame) -> DataFrame:
 def _fit_same_day(table_rows: DataFrame, kind: str):
     keys = _split_keys(table_rows, kind)
     windows = sp.sequence_same_step(table_rows.withColumnRenamed("label", "flood_risk")).join(keys, KEY)
-    balanced = oversample_minority(windows.where("split = 'train'"))
-    stats = _array_stats(balanced)
+    balanced = oversample_minority(windows.where("split = 'train'")).checkpoint()
+    stats = _array_stats(balanced).checkpoint()
     model = mdl.perceptron([63, 64, 32, 2], passes=15).fit(
         mdl.vectorised(_array_standard(balanced, stats)))
     test = mdl.vectorised(_array_standard(windows.where("split = 'test'"), stats))
@@ -150,16 +151,16 @@ def fit(spark: SparkSession, tables_dir: str, name: str, kind: str = "stratified
             "scaler": f"{folder}/{name}_scaler", "holdout": f"{folder}/{name}_holdout"}
     try:
         model, stats, test, _ = FITTERS[name](labelled_table(spark, tables_dir), kind)
-        if kind == "stratified":
-            model.write().overwrite().save(info["model"])
-            if stats is not None:
-                stats.write.mode("overwrite").parquet(info["scaler"])
+        model.write().overwrite().save(info["model"])
+        if stats is not None:
+            stats.write.mode("overwrite").parquet(info["scaler"])
         preds = mdl.positive_probability(model.transform(test), name, ["station_id", "obs_date", "label"])
         preds.write.mode("overwrite").parquet(info["holdout"])
         info["status"] = "ok"
     except Exception as err:  # a failed model is reported, the others still run
         info["status"] = "failed"
         info["error"] = repr(err)
+        return info
     _FITTED[k] = info
     return info
 
@@ -340,7 +341,7 @@ def score_scenarios_with_models(spark: SparkSession, tables_dir: str) -> DataFra
             j = rows.join(p, "scenario_id", "left")
             calibrated = sc.calibrated_score(F.col("model"), F.col("_p"), F.col("precipitation"),
                                              F.col("_known_risk"))
-            fb = sc.fallback_scores(j.withColumn("base_risk", F.col("_known_risk")), failed=True)
+            fb = sc.fallback_scores(j.withColumn("base_risk", F.col("_known_risk")))
             scored = fb.select(
                 "scenario_id", "model",
                 F.when(F.col("_p").isNotNull(), calibrated).otherwise(F.col("score")).alias("score"),
@@ -348,8 +349,7 @@ def score_scenarios_with_models(spark: SparkSession, tables_dir: str) -> DataFra
                 .alias("probability"),
                 F.col("_p").isNull().alias("fallback"))
         else:
-            fb = sc.fallback_scores(rows.withColumn("base_risk", F.col("_known_risk")),
-                                    failed=info is not None)
+            fb = sc.fallback_scores(rows.withColumn("base_risk", F.col("_known_risk")))
             scored = fb.select("scenario_id", "model", "score", "probability",
                                F.lit(True).alias("fallback"))
         scores = scored if scores is None else scores.unionByName(scored)

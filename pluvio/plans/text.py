@@ -9,6 +9,7 @@ from pluvio.operators import news, pages
 from pluvio.plans.common import table
 from pluvio.session import new_run_dir
 from pluvio.sources.stores import latest_snapshot, write_snapshot, write_table
+from pluvio.streaming.conditions import SNAPSHOT_COLUMNS
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,13 +57,19 @@ def parse_weather_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.parse_weather_text(extract_weather_fields(spark, tables_dir))
 
 
-def refresh_weather_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest typed page per city, saved as the current dated snapshot partition."""
-    latest = pages.latest_per_city(parse_weather_text(spark, tables_dir))
+def refresh_weather_snapshot(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The newest typed page per city, saved as the current snapshot.
+
+    ``store`` is the snapshot folder to continue, a new one by default; its
+    previous snapshots stay as dated backups.
+    """
+    newest = pages.latest_per_city(table(spark, tables_dir, "weather_pages"))
+    latest = pages.parse_weather_text(pages.extract_weather_fields(newest)).select(*SNAPSHOT_COLUMNS)
     snap_date = latest.agg(F.to_date(F.max("fetched_at")).alias("snapshot_date"))
-    path = f"{new_run_dir(spark, 'weather_snapshot')}/snapshot"
-    write_snapshot(latest.crossJoin(F.broadcast(snap_date)), path)
-    return latest_snapshot(spark, path).drop("snapshot_date")
+    path = store or f"{new_run_dir(spark, 'weather_snapshot')}/snapshot"
+    dated = latest.crossJoin(F.broadcast(snap_date))
+    write_snapshot(dated, path)
+    return latest_snapshot(spark, path, dated.schema).drop("snapshot_date")
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------

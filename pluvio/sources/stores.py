@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pluvio.session import path_exists, remove_path, storage_root
 
@@ -108,14 +109,19 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     return years
 
 
+def _numbered(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema, T.StructField("snapshot_no", T.IntegerType())])
+
+
 def write_snapshot(df: DataFrame, path: str, snapshot_date_col: str = "snapshot_date") -> None:
-    """Write the current snapshot as its dated partition; earlier partitions stay as backups."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(snapshot_date_col).parquet(path))
+    """Make ``df`` the current snapshot; earlier ones stay as dated, numbered backup partitions."""
+    last = read_store(df.sparkSession, path, _numbered(df.schema)).agg(F.max("snapshot_no")).first()[0] or 0
+    (df.withColumn("snapshot_no", F.lit(last + 1)).write.mode("append")
+     .partitionBy(snapshot_date_col, "snapshot_no").parquet(path))
 
 
-def latest_snapshot(spark: SparkSession, path: str, snapshot_date_col: str = "snapshot_date") -> DataFrame:
-    """The newest dated partition of a snapshot store."""
-    snap = spark.read.parquet(path)
-    latest = snap.agg(F.max(snapshot_date_col).alias("_d"))
-    return snap.join(F.broadcast(latest), F.col(snapshot_date_col) == F.col("_d")).drop("_d")
+def latest_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of the newest snapshot, which has the highest number."""
+    snap = read_store(spark, path, _numbered(schema))
+    last = snap.agg(F.max("snapshot_no").alias("_last"))
+    return snap.join(F.broadcast(last), F.col("snapshot_no") == F.col("_last")).drop("_last", "snapshot_no")

@@ -15,7 +15,7 @@ SNAPSHOT_COLUMNS = ["city", "page_id", "fetched_at", "temperature", "rain_mm", "
 
 def apply_pages(spark: SparkSession, batch: DataFrame, snapshot: str) -> None:
     """Merge one micro-batch of pages: a city's row changes only for a newer page."""
-    newest = latest_per_city(parse_weather_text(extract_weather_fields(batch)))
+    newest = parse_weather_text(extract_weather_fields(latest_per_city(batch))).select(*SNAPSHOT_COLUMNS)
     merge_latest(spark, newest.withColumn("year", F.lit(0)), snapshot, ["city"],
                  ["fetched_at", "page_id"])
 

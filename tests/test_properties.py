@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pluvio.operators.observations import DAILY_STORE_COLUMNS, HOURLY_STORE_COLUMNS, daily_observations
-from pluvio.operators.oversample import minority_neighbours, oversample_minority
+from pluvio.operators.oversample import minority_neighbours, oversample_minority, tree_cells
 from pluvio.operators.splits import stratified_split
 from pluvio.plans.ingest import ingest, upsert
 from pluvio.plans.common import training_rows
@@ -137,3 +137,22 @@ def test_late_first_arrivals_win_and_reruns_add_nothing(spark, data_root):
 def read_table_store(spark, raw):
     from pluvio.operators.observations import hourly_observations
     return hourly_observations(raw)
+
+
+def test_neighbour_search_in_many_cells(spark):
+    rng = np.random.default_rng(8)
+    # Correlated features, as the days of a window are; one point is repeated many times.
+    pts = rng.normal(size=(4000, 4)) @ rng.normal(size=(4, 63)) + rng.normal(scale=0.05, size=(4000, 63))
+    pts[:700] = pts[0]
+    df = spark.createDataFrame([(str(i), [float(x) for x in p]) for i, p in enumerate(pts)], "_id string, features array<double>")
+    sizes = tree_cells(df.checkpoint(), 12, 500, 42).groupBy("tree", "cell").count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] <= 750 and sizes[1] == 12 * 4000
+    got = minority_neighbours(df, cell_rows=500).collect()
+    assert len(got) == 4000
+    near = total = 0
+    for r in got[::40]:
+        p = pts[int(r._id)]
+        fifth = np.sort(np.linalg.norm(pts - p, axis=1))[5]
+        near += sum(np.linalg.norm(np.array(q) - p) <= fifth + 1e-6 for q in r.nbrs)
+        total += len(r.nbrs)
+    assert near >= 0.9 * total
