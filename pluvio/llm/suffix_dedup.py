@@ -49,8 +49,6 @@ SEGMENT = 1 << 17
 SCANNED = 1 << 16
 POSITION_BITS = np.uint64(24)
 RUNS_A_FLUSH = 400_000
-# A task holds one group at a time, so smaller groups need less memory.
-GROUPS_A_PARTITION = 4
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -310,7 +308,8 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A null text is empty.  Rows with equal ids do not count as repeats of
     each other; a null id is larger than all others.
     """
-    places = GROUPS_A_PARTITION * partitions(df.sparkSession)
+    # one group a partition: groups answer each other in one row a pair, so their number counts twice
+    places = partitions(df.sparkSession)
     key = F.coalesce(F.col(id_col), F.lit(NO_ID)).cast("long")
     rows = df.select(key.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     others = df.select(*carry).schema if carry else None
