@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 from datetime import datetime
 
+import pytest
+
+from pluvio.llm import quality_rules
 from pluvio.llm.quality_rules import apply_rules, rule_counts
 from pluvio.llm.url_filter import filter_urls
 
@@ -41,6 +46,22 @@ def test_texts_unlike_the_trusted_ones_go(spark):
     assert apply_rules(df.limit(0), trusted).count() == 0
 
 
+@pytest.mark.parametrize("common", [1 << 20, 500])
+def test_every_ngram_counts_for_itself_in_a_large_vocabulary(spark, monkeypatch, common):
+    monkeypatch.setattr(quality_rules, "COMMON", common)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice([f"w{rng.randrange(60_000)}", f"common{rng.randrange(20)}"]) for _ in range(400)) for _ in range(500)]
+    texts += [" ".join(f"junk{rng.randrange(40)}" for _ in range(80)) for _ in range(30)]
+    grams = [[g for i, w in enumerate(words) for g in ((w,), tuple(words[i:i + 2]))[:1 + (i + 1 < len(words))]] for words in map(str.split, texts)]
+    n, good = Counter(g for found in grams for g in found), Counter(g for found in grams[:250] for g in found)
+    share = good.total() / n.total()
+    want = [sum(math.log((good[g] + 5) / (n[g] * share + 5)) for g in found) / len(found) for found in grams]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.log_ratio for r in apply_rules(df, spark.range(250).toDF("doc_id")).collect()}
+    assert len(n) > 1 << 16
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want)
+
+
 def test_entries_apply_from_listing_to_removal(spark):
     day = lambda d: datetime(2024, 1, d)
     changes = [("Spam.example", "spam", day(5), True), ("spam.example", "spam", day(10), False), ("spam.example", "spam", day(20), True),
