@@ -2,7 +2,9 @@
 
 Numbers, units and names in a text become typed placeholders, so a question
 copied with other values keeps its template.  Windows of template words are
-hashed and joined with the benchmark's.  The values behind the placeholders
+hashed and joined with the benchmark's.  As capitals tell names, windows with
+names are also joined with the names as literal words, so a copy in another
+case is found too.  The values behind the placeholders
 then have to correspond: along one alignment, each value of the item stands
 for one value of the document and the other way round.
 """
@@ -17,7 +19,7 @@ import pyarrow as pa
 import regex
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,16 +62,16 @@ class Template(dict):
         self[word] = flags
         return flags
 
-    def codes(self, words: list[str]) -> np.ndarray:
-        """The template: literal words by hash, slots by their kind, 0 for unknown words."""
+    def codes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The template, and the same with names as literal words: these by hash, slots by their kind, 0 for unknown words."""
         raw = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         inside = np.append(False, (raw[:-1] & ENDS) == 0)
         after_number = np.append(False, (raw[:-1] & NUMBER) > 0)
-        out = raw & ~FLAGS
-        out[inside & ((raw & CAPITAL) > 0)] = NAME_SLOT
-        out[after_number & ((raw & UNIT) > 0)] = UNIT_SLOT
-        out[(raw & NUMBER) > 0] = NUMBER_SLOT
-        return out
+        literal = raw & ~FLAGS
+        units = after_number & ((raw & UNIT) > 0)
+        literal[units] = UNIT_SLOT
+        literal[(raw & NUMBER) > 0] = NUMBER_SLOT
+        return np.where(inside & ((raw & CAPITAL) > 0) & ~units, NAME_SLOT, literal), literal
 
 
 def windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +89,24 @@ def windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, total.view(np.int64)
 
 
+def both_windows(codes: np.ndarray, literal: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the template's windows, then of those with names as literal words, and which these are."""
+    at, found = windows(codes, size)
+    again, hashes = windows(literal, size)
+    names = np.cumsum(np.append(0, codes != literal))
+    named = names[again + size] > names[again] if len(again) else np.zeros(0, bool)
+    return np.append(at, again[named]), np.append(found, hashes[named]), np.arange(len(at) + named.sum()) >= len(at)
+
+
 def template_windows(df: DataFrame, id_col: str, text_col: str, size: int, wanted: set[int] | None = None,
                      vocabulary: frozenset | None = None) -> DataFrame:
-    """``id``, ``at``, ``window`` and ``slots`` (the values behind its placeholders) of every template window.
+    """``id``, ``at``, ``window``, ``slots`` (the values behind its placeholders) and ``names`` of every window.
 
-    ``wanted`` keeps the windows with these hashes only.
+    ``names`` lists the names that the window holds as literal words.  ``wanted`` keeps the windows with these hashes only.
     """
     schema = T.StructType([T.StructField("id", df.schema[id_col].dataType), T.StructField("at", T.IntegerType()),
-                           T.StructField("window", T.LongType()), T.StructField("slots", T.ArrayType(T.StringType()))])
+                           T.StructField("window", T.LongType()), T.StructField("slots", T.ArrayType(T.StringType())),
+                           T.StructField("names", T.ArrayType(T.StringType()))])
     shared = df.sparkSession.sparkContext.broadcast((None if wanted is None else np.array(sorted(wanted), np.int64), vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +114,18 @@ def template_windows(df: DataFrame, id_col: str, text_col: str, size: int, wante
         template = Template(words_known)
         for batch in batches:
             for start, stop in text_slices(batch.column(1)):
-                rows, places, hashes, slots = [], [], [], []
+                rows, places, hashes, slots, names = [], [], [], [], []
                 for row, text in enumerate(batch.column(1).slice(start, stop - start).to_pylist(), start):
                     words = (text or "").split()
-                    codes = template.codes(words)
-                    at, found = windows(codes, size)
+                    codes, literal = template.codes(words)
+                    at, found, named = both_windows(codes, literal, size)
                     if sought is not None and len(at):
                         hit = sought[np.minimum(np.searchsorted(sought, found), len(sought) - 1)] == found if len(sought) else np.zeros(len(at), bool)
-                        at, found = at[hit], found[hit]
-                    for i in at.tolist():
-                        slots.append([words[i + j].strip(EDGES).lower() for j in range(size) if codes[i + j] <= 48])
+                        at, found, named = at[hit], found[hit], named[hit]
+                    for i, by_word in zip(at.tolist(), named.tolist(), strict=True):
+                        form = literal if by_word else codes
+                        slots.append([words[i + j].strip(EDGES).lower() for j in range(size) if form[i + j] <= 48])
+                        names.append([words[i + j].strip(EDGES).lower() for j in range(size) if form[i + j] != codes[i + j]])
                     rows += [row] * len(at)
                     places.append(at)
                     hashes.append(found)
@@ -119,7 +133,7 @@ def template_windows(df: DataFrame, id_col: str, text_col: str, size: int, wante
                     template.clear()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(np.concatenate(places).astype(np.int32)),
-                     pa.array(np.concatenate(hashes)), pa.array(slots, pa.list_(pa.string()))], names=schema.names)
+                     pa.array(np.concatenate(hashes)), pa.array(slots, pa.list_(pa.string())), pa.array(names, pa.list_(pa.string()))], names=schema.names)
 
     return df.select(id_col, text_col).mapInArrow(run, schema)
 
@@ -142,15 +156,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     tasks, which then pass on only windows that it holds; with a larger one
     all windows are shuffled.  The result is the same.
     """
-    items = settle(template_windows(benchmark, item_col, text_col, window))
+    items = template_windows(benchmark, item_col, text_col, window)
+    # windows that exist with literal names only count for items that have no others, as in capitals
+    templated = Window.partitionBy("id", "at"), Window.partitionBy("id")
+    template = F.size("names") == 0
+    items = settle(items.withColumn("here", F.max(template).over(templated[0])).withColumn("any", F.max(template).over(templated[1]))
+                   .where("here or not any").drop("here", "any"))
     hashes = items.select("window").distinct()
     wanted = vocabulary = None
     if hashes.count() <= filter_windows:
         wanted, vocabulary = {r.window for r in hashes.collect()}, _vocabulary(benchmark, text_col)
-    found = template_windows(documents, id_col, text_col, window, wanted, vocabulary)
-    item_windows = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
+    found = template_windows(documents, id_col, text_col, window, wanted, vocabulary).drop("names")
+    item_windows = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"), "names")
     met = found.join(item_windows, "window").withColumn("shift", F.col("at") - F.col("item_at"))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
+    kept_names = F.transform("names", lambda name: F.struct(name.alias("item_slots"), name.alias("slots")))
+    pairs = F.array_distinct(F.flatten(F.collect_set(F.concat(F.arrays_zip("item_slots", "slots"), kept_names))))
     aligned = (met.groupBy("id", "item", "shift").agg(F.collect_set("item_at").alias("places"), pairs.alias("pairs"))
                .where((F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
                       & (F.size("pairs") == F.size(F.array_distinct("pairs.slots")))))

@@ -19,3 +19,11 @@ def test_finds_copies_and_other_values_but_not_mixed_ones(spark):
         assert got == {(1, 9): True, (2, 9): False, (None, 9): True, (8, 9): False}
     assert find_leaks(docs.limit(0), items).count() == 0
     assert find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_finds_copies_in_another_case(spark):
+    docs = spark.createDataFrame([(1, f"INTRO {ITEM.upper()} END"), (2, f"intro {ITEM.lower()} end"), (3, ITEM.upper().replace("BOSTON", "ROME"))], "doc_id long, text string")
+    for item in (ITEM, ITEM.upper()):
+        items = spark.createDataFrame([(9, item)], "item_id long, text string")
+        for bound in (1_000_000, 0):
+            assert {(r.doc_id, r.share, r.same_values) for r in find_leaks(docs, items, filter_windows=bound).collect()} == {(1, 1.0, True), (2, 1.0, True)}
