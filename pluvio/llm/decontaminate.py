@@ -6,7 +6,8 @@ hashed and joined with the benchmark's.  As capitals tell names, windows with
 names are also joined with the names as literal words, so a copy in another
 case is found too.  The values behind the placeholders
 then have to correspond: along one alignment, each value of the item stands
-for one value of the document and the other way round.
+for one value of the document.  Two may become the same one, as small numbers
+often do.  Windows that contradict the most frequent choice do not count.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ import pyarrow as pa
 import regex
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvio.llm.common import settle, text_slices
+from pluvio.llm.quality_rules import let
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -143,6 +145,16 @@ def _vocabulary(benchmark: DataFrame, text_col: str) -> frozenset:
     return frozenset(r.w.strip(EDGES).lower() for r in words.collect())
 
 
+def consistent(found: Column) -> Column:
+    """The windows of one alignment whose ``pairs`` give each item value the document value that most windows give it."""
+    pairs = F.array_distinct(F.flatten(found["pairs"]))
+    votes = F.transform(pairs, lambda p: F.struct(F.size(F.filter(found, lambda w: F.array_contains(w["pairs"], p))).alias("n"), p.alias("pair")))
+    beaten = lambda v: F.exists(votes, lambda o: (o["pair"]["item_slots"] == v["pair"]["item_slots"]) & (o > v))
+    wrong = F.transform(F.filter(votes, beaten), lambda v: v["pair"])
+    clear = F.size(pairs) == F.size(F.array_distinct(pairs["item_slots"]))
+    return F.when(clear, found).otherwise(let(wrong, lambda bad: F.filter(found, lambda w: ~F.arrays_overlap(w["pairs"], bad))))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
                text_col: str = "text", window: int = 5, min_share: float = 0.8, filter_windows: int = 1_000_000) -> DataFrame:
     """Documents that hold benchmark items: ``id_col``, ``item_col``, ``share``, ``same_values``.
@@ -170,12 +182,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     item_windows = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"), "names")
     met = found.join(item_windows, "window").withColumn("shift", F.col("at") - F.col("item_at"))
     kept_names = F.transform("names", lambda name: F.struct(name.alias("item_slots"), name.alias("slots")))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.concat(F.arrays_zip("item_slots", "slots"), kept_names))))
-    aligned = (met.groupBy("id", "item", "shift").agg(F.collect_set("item_at").alias("places"), pairs.alias("pairs"))
-               .where((F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-                      & (F.size("pairs") == F.size(F.array_distinct("pairs.slots")))))
+    pairs = F.array_distinct(F.concat(F.arrays_zip("item_slots", "slots"), kept_names))
+    aligned = (met.withColumn("pairs", pairs).groupBy("id", "item", "shift").agg(F.collect_set(F.struct("item_at", "pairs")).alias("found"))
+               .withColumn("found", consistent(F.col("found"))).select("id", "item", F.explode("found").alias("w")).select("id", "item", "w.*"))
     sizes = items.groupBy(F.col("id").alias("item")).agg(F.countDistinct("at").alias("n"))
-    held = (aligned.groupBy("id", "item").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"),
-                                              F.every(F.forall("pairs", lambda p: p["item_slots"] == p["slots"])).alias("same_values")))
+    held = aligned.groupBy("id", "item").agg(F.countDistinct("item_at").alias("held"), F.every(F.forall("pairs", lambda p: p["item_slots"] == p["slots"])).alias("same_values"))
     return (held.join(sizes, "item").withColumn("share", F.col("held") / F.col("n")).where(F.col("share") >= min_share)
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "same_values"))

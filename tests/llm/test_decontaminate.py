@@ -27,3 +27,17 @@ def test_finds_copies_in_another_case(spark):
         items = spark.createDataFrame([(9, item)], "item_id long, text string")
         for bound in (1_000_000, 0):
             assert {(r.doc_id, r.share, r.same_values) for r in find_leaks(docs, items, filter_windows=bound).collect()} == {(1, 1.0, True), (2, 1.0, True)}
+
+
+def test_different_values_may_become_the_same(spark):
+    item = "If Anna has 3 apples and buys 5 more apples at the market, how many apples does she carry home?"
+    docs = spark.createDataFrame([(1, item.replace("3", "4").replace("5", "4"))], "doc_id long, text string")
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert [(r.share, r.same_values) for r in find_leaks(docs, items).collect()] == [(1.0, False)]
+
+
+def test_one_contradicting_value_costs_only_its_windows(spark):
+    item = "Anna has 3 apples " + " ".join(f"word{i}" for i in range(40)) + " and then 3 pears, also 3 plums"
+    docs = spark.createDataFrame([(1, item.replace("3 apples", "7 apples"))], "doc_id long, text string")
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    assert [(0.8 < r.share < 1, r.same_values) for r in find_leaks(docs, items).collect()] == [(True, True)]
