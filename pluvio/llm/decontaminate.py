@@ -141,8 +141,14 @@ def template_windows(df: DataFrame, id_col: str, text_col: str, size: int, wante
 
 
 def _vocabulary(benchmark: DataFrame, text_col: str) -> frozenset:
-    words = benchmark.select(F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+")).alias("w")).distinct()
-    return frozenset(r.w.strip(EDGES).lower() for r in words.collect())
+    """The bare words of the benchmark, split as for its templates."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = {w.strip(EDGES).lower() for text in batch.column(0).to_pylist() for w in (text or "").split()}
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string())], names=["word"])
+
+    return frozenset(r.word for r in benchmark.select(text_col).mapInArrow(run, "word string").distinct().collect())
 
 
 def consistent(found: Column) -> Column:

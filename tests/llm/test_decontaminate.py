@@ -41,3 +41,10 @@ def test_one_contradicting_value_costs_only_its_windows(spark):
     docs = spark.createDataFrame([(1, item.replace("3 apples", "7 apples"))], "doc_id long, text string")
     items = spark.createDataFrame([(9, item)], "item_id long, text string")
     assert [(0.8 < r.share < 1, r.same_values) for r in find_leaks(docs, items).collect()] == [(True, True)]
+
+
+def test_words_beside_a_no_break_space_count_with_any_benchmark_size(spark):
+    item = "which river flows\u00a0through seven old towns before it reaches the sea"
+    docs, items = (spark.createDataFrame([(1, item)], f"{name} long, text string") for name in ("doc_id", "item_id"))
+    for bound in (1_000_000, 0):
+        assert [r.share for r in find_leaks(docs, items, filter_windows=bound).collect()] == [1.0]
