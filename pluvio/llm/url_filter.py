@@ -9,9 +9,17 @@ intervals then travel to the captures in one join on the host.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Scheme, user and then the host, up to a port, path, query or fragment.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#]*\]|[^\s:/?#\\@\[\]]+)"
+
+
+def url_host(url: Column) -> Column:
+    """The lower-case host of a URL, whatever characters the rest of it holds; null without one."""
+    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(".")), F.lit(""))
+
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """``domain``, ``category``, ``valid_from`` and ``valid_to`` (null: still active) from dated list changes.
@@ -36,7 +44,7 @@ def filter_urls(captures: DataFrame, changes: DataFrame, id_col: str = "page_id"
     specific active entry) and ``categories``.  A capture without a readable
     host or without a fetch time is not blocked.  Repeated rows stay.
     """
-    rows = captures.select(id_col, url_col, F.col(time_col).alias("_at"), F.rtrim(F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST"))), F.lit(".")).alias("host"))
+    rows = captures.select(id_col, url_col, F.col(time_col).alias("_at"), url_host(F.col(url_col)).alias("host"))
     hosts = rows.select("host").where("host is not null").distinct()
     domains = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> array_join(slice(split(host, '[.]'), i, 99), '.'))")
     active = (hosts.select("host", F.explode(domains).alias("domain")).join(validity_intervals(changes), "domain")

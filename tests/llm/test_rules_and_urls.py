@@ -75,3 +75,12 @@ def test_entries_apply_from_listing_to_removal(spark):
     assert got == {2: ("spam.example", ["spam"]), 3: ("spam.example", ["spam"]), 6: ("shop.spam.example", ["shop", "spam"]), None: ("spam.example", ["spam"])}
     assert filter_urls(df, lists.limit(0)).where("blocked").count() == 0
     assert filter_urls(df.limit(0), lists).count() == 0
+
+
+def test_odd_characters_do_not_hide_a_host(spark):
+    day = datetime(2024, 1, 1)
+    blocked = ["http://spam.example/a|b", "http://spam.example/a b", "http://spam.example/{x}?q=[1]", "http://my_shop.spam.example/", "http://b\u00fccher.example/", "HTTP://u:p@Spam.example:80?x|y", "http://spam.example/%zz"]
+    free = ["http://free.example/|http://spam.example/", "http://free.example?u=a@spam.example", "http://[::1]:80/|", "mailto:a@spam.example", "http:///x", ""]
+    df = spark.createDataFrame([(i, u, day) for i, u in enumerate(blocked + free)], "page_id long, url string, fetched_at timestamp")
+    lists = spark.createDataFrame([(d, "spam", day, True) for d in ("spam.example", "b\u00fccher.example")], "domain string, category string, changed_at timestamp, listed boolean")
+    assert {r.url for r in filter_urls(df, lists).collect() if r.blocked} == set(blocked)
