@@ -11,6 +11,8 @@ from pluvio.llm.byte_bpe import decode_ids, encode_texts
 from pluvio.llm.common import read, settle
 from pluvio.llm.decontaminate import find_leaks
 from pluvio.llm.chat import format_turns, read_back
+from pluvio.llm.lexical_search import search
+from pluvio.llm.phrases import mine_phrases
 from pluvio.llm.quality_model import QualityModel, document_statistics, fit_quality, labelled, score_quality
 from pluvio.llm.quality_rules import apply_rules
 from pluvio.llm.simhash import simhash_components
@@ -100,3 +102,13 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
     """Each conversation as it reads back from its formatted tokens."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     return read_back(format_turns(conversations, ranks), ranks)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return mine_phrases(read(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
