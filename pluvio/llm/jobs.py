@@ -11,6 +11,7 @@ from pluvio.llm.byte_bpe import decode_ids, encode_texts
 from pluvio.llm.common import read, settle
 from pluvio.llm.decontaminate import find_leaks
 from pluvio.llm.chat import format_turns, read_back
+from pluvio.llm.katz import fit_katz, score_texts
 from pluvio.llm.lexical_search import search
 from pluvio.llm.phrases import mine_phrases
 from pluvio.llm.quality_model import QualityModel, document_statistics, fit_quality, labelled, score_quality
@@ -109,6 +110,15 @@ def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mine_phrases(read(spark, tables_dir, "documents"))
 
 
+def document_log_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document under a model that learned from four fifths of them."""
+    docs = read(spark, tables_dir, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    model = fit_katz(docs.where(~apart), new_run_dir(spark, "katz"))
+    return score_texts(docs, model).select("doc_id", apart.alias("held_out"), "n_tokens", "n_known",
+                                           F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
