@@ -10,6 +10,8 @@ same session reuse the saved models instead of refitting.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from pluvio.plans.common import table, training_rows
 from pluvio.plans.scenarios import checked, matched_scenarios
 from pluvio.session import new_run_dir
 
+LOG = logging.getLogger(__name__)
+
 MODEL_NAMES = ["random_forest", "xgboost", "lstm_cnn", "transformer"]
 KEY = ["station_id", "obs_date"]
 PRED_COLUMNS = ["station_id", "obs_date", "label", "probability", "prediction"]
@@ -77,7 +81,7 @@ def _fit_forest(table_rows: DataFrame, kind: str):
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     weights = sp.class_weights(train.withColumnRenamed("label", "flood_risk"))
     model = mdl.forest_pipeline().fit(mdl.with_weights(train, weights))
-    return model, None, test, lambda m, df: m.transform(df)
+    return model, None, test
 
 
 def _fit_boosted(table_rows: DataFrame, kind: str):
@@ -86,7 +90,7 @@ def _fit_boosted(table_rows: DataFrame, kind: str):
     stats = sp.standard_stats(train).checkpoint()
     scaled = sp.apply_standard(rows, stats).na.fill(0.0, subset=FEATURES_16)
     model = mdl.boosted_pipeline().fit(scaled.where("split = 'train'"))
-    return model, stats, scaled.where("split = 'test'"), lambda m, df: m.transform(df)
+    return model, stats, scaled.where("split = 'test'")
 
 
 def _scale_windows(windows: DataFrame, stats: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def _fit_next_day(table_rows: DataFrame, kind: str):
     windows = sp.sequence_next_step(table_rows.withColumnRenamed("label", "flood_risk")).join(keys, KEY)
     scaled = mdl.vectorised(_scale_windows(windows, stats))
     model = mdl.perceptron([63, 64, 2], passes=20).fit(scaled.where("split = 'train'"))
-    return model, stats, scaled.where("split = 'test'"), lambda m, df: m.transform(df)
+    return model, stats, scaled.where("split = 'test'")
 
 
 def _array_standard(df: DataFrame, stats_row: DataFrame) -> DataFrame:
@@ -130,7 +134,7 @@ def _fit_same_day(table_rows: DataFrame, kind: str):
     model = mdl.perceptron([63, 64, 32, 2], passes=15).fit(
         mdl.vectorised(_array_standard(balanced, stats)))
     test = mdl.vectorised(_array_standard(windows.where("split = 'test'"), stats))
-    return model, stats, test, lambda m, df: m.transform(df)
+    return model, stats, test
 
 
 FITTERS = {"random_forest": _fit_forest, "xgboost": _fit_boosted,
@@ -138,10 +142,11 @@ FITTERS = {"random_forest": _fit_forest, "xgboost": _fit_boosted,
 
 
 def fit(spark: SparkSession, tables_dir: str, name: str, kind: str = "stratified") -> dict:
-    """Fit one model (once per session and folder for the stratified split) and save it.
+    """Fit one model (once per session and folder for each split) and save it.
 
-    Returns a dict with ``status`` and, when fitted, the saved model and
-    scaler paths and the hold-out prediction path.
+    Returns the paths of the saved model, its scaler and its hold-out
+    predictions.  These are made by the model as it reloads: one freshly
+    fitted keeps a summary tied to the session, which tasks cannot receive.
     """
     k = (*_key(spark, tables_dir), name, kind)
     if k in _FITTED:
@@ -149,27 +154,27 @@ def fit(spark: SparkSession, tables_dir: str, name: str, kind: str = "stratified
     folder = f"{model_folder(spark, tables_dir)}/{kind}"
     info = {"name": name, "kind": kind, "model": f"{folder}/{name}",
             "scaler": f"{folder}/{name}_scaler", "holdout": f"{folder}/{name}_holdout"}
-    try:
-        model, stats, test, _ = FITTERS[name](labelled_table(spark, tables_dir), kind)
-        model.write().overwrite().save(info["model"])
-        if stats is not None:
-            stats.write.mode("overwrite").parquet(info["scaler"])
-        preds = mdl.positive_probability(model.transform(test), name, ["station_id", "obs_date", "label"])
-        preds.write.mode("overwrite").parquet(info["holdout"])
-        info["status"] = "ok"
-    except Exception as err:  # a failed model is reported, the others still run
-        info["status"] = "failed"
-        info["error"] = repr(err)
-        return info
+    model, stats, test = FITTERS[name](labelled_table(spark, tables_dir), kind)
+    model.write().overwrite().save(info["model"])
+    if stats is not None:
+        stats.write.mode("overwrite").parquet(info["scaler"])
+    preds = mdl.positive_probability(load(info)[0].transform(test), name, ["station_id", "obs_date", "label"])
+    preds.write.mode("overwrite").parquet(info["holdout"])
     _FITTED[k] = info
     return info
 
 
+def fit_or_report(spark: SparkSession, tables_dir: str, name: str, kind: str = "stratified") -> dict | None:
+    """As ``fit``, for reports on all models: a failure is logged in full, and gives None."""
+    try:
+        return fit(spark, tables_dir, name, kind)
+    except Exception:
+        LOG.exception("%s failed to train on the %s split", name, kind)
+        return None
+
+
 def holdout(spark: SparkSession, tables_dir: str, name: str, kind: str = "stratified") -> DataFrame:
-    info = fit(spark, tables_dir, name, kind)
-    if info["status"] != "ok":
-        raise RuntimeError(f"{name} failed to train: {info.get('error')}")
-    return spark.read.parquet(info["holdout"]).select(*PRED_COLUMNS)
+    return spark.read.parquet(fit(spark, tables_dir, name, kind)["holdout"]).select(*PRED_COLUMNS)
 
 
 def _write_metrics(spark: SparkSession, tables_dir: str, name: str, preds: DataFrame) -> None:
@@ -242,10 +247,7 @@ def predict_proba(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = labelled_table(spark, tables_dir)
     out = None
     for name in MODEL_NAMES:
-        info = fit(spark, tables_dir, name)
-        if info["status"] != "ok":
-            continue
-        model, scaler = load(info)
+        model, scaler = load(fit(spark, tables_dir, name))
         scored = score_rows(name, model, scaler, rows).withColumn("model", F.lit(name))
         out = scored if out is None else out.unionByName(scored)
     return out.select("model", *KEY, "probability", "prediction")
@@ -255,9 +257,8 @@ def feature_importance(spark: SparkSession, tables_dir: str, k: int = 15) -> Dat
     """Top-15 features by normalised impurity gain of the forest and the boosted trees."""
     rows = []
     for name, features in (("random_forest", FEATURES_22), ("xgboost", FEATURES_16)):
-        info = fit(spark, tables_dir, name)
-        if info["status"] == "ok":
-            rows += mdl.importances(PipelineModel.load(info["model"]), features, name, k)
+        model, _ = load(fit(spark, tables_dir, name))
+        rows += mdl.importances(model, features, name, k)
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
 
 
@@ -266,23 +267,16 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = labelled_table(spark, tables_dir)
     out = []
     for name in MODEL_NAMES:
-        info = fit(spark, tables_dir, name)
-        available, same, saved = False, None, 0
-        if info["status"] == "ok":
+        info = fit_or_report(spark, tables_dir, name)
+        available, same, saved = info is not None, None, 0
+        if available:
             preds = holdout(spark, tables_dir, name)
             _write_metrics(spark, tables_dir, name, preds)
             saved = spark.read.parquet(f"{model_folder(spark, tables_dir)}/metrics/{name}").count()
-            try:
-                model, scaler = load(info)
-                available = True
-            except Exception:
-                available = False
-            if available:
-                again = score_rows(name, model, scaler, rows).select(
-                    *KEY, F.col("probability").alias("_p2"))
-                j = preds.join(again, KEY, "left")
-                same = j.where(F.col("_p2").isNull() | (F.col("_p2") != F.col("probability"))) \
-                    .limit(1).count() == 0
+            model, scaler = load(info)
+            again = score_rows(name, model, scaler, rows).select(*KEY, F.col("probability").alias("_p2"))
+            j = preds.join(again, KEY, "left")
+            same = j.where(F.col("_p2").isNull() | (F.col("_p2") != F.col("probability"))).isEmpty()
         out.append((name, available, same, saved))
     return spark.createDataFrame(out, "model string, available boolean, same_predictions boolean, "
                                       "saved_rows bigint")
@@ -293,8 +287,8 @@ def train_and_evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame
     results = None
     for name in MODEL_NAMES:
         for kind in ("stratified", "chronological"):
-            info = fit(spark, tables_dir, name, kind)
-            if info["status"] == "ok":
+            info = fit_or_report(spark, tables_dir, name, kind)
+            if info is not None:
                 preds = spark.read.parquet(info["holdout"]).withColumn("model", F.lit(name))
                 m = met.compare_models(preds).select(
                     "model", F.lit(kind).alias("split_kind"), F.lit("ok").alias("status"),
@@ -314,8 +308,8 @@ def score_scenarios_with_models(spark: SparkSession, tables_dir: str) -> DataFra
     """Score each valid scenario with every model, calibrate, combine and band.
 
     The tree models score the district-adjusted, widened readings; a model
-    that cannot score a scenario (failed, or a sequence model with no
-    history for a scenario) falls back to the rain rule.
+    that cannot score a scenario (a sequence model has no history for
+    one) falls back to the rain rule.
     """
     c = checked(spark, tables_dir)
     c.where(~F.col("valid")).write.mode("overwrite").parquet(
@@ -331,7 +325,7 @@ def score_scenarios_with_models(spark: SparkSession, tables_dir: str) -> DataFra
     for name in MODEL_NAMES:
         info = fit(spark, tables_dir, name) if name in ("random_forest", "xgboost") else None
         rows = base.withColumn("model", F.lit(name))
-        if info is not None and info["status"] == "ok":
+        if info is not None:
             model, scaler = load(info)
             feats = widened if name == "random_forest" else sp.apply_standard(widened, scaler) \
                 .na.fill(0.0, subset=FEATURES_16)

@@ -8,11 +8,18 @@ from pluvio.operators import metrics
 from pluvio.operators.features import FEATURES_22
 from pluvio.operators.splits import sequence_next_step, sequence_same_step, stratified_split
 from pluvio.plans import models
+from pluvio.plans.ingest import ingest_daily_observations
 from pyspark.sql import functions as F
 
 KEY = ["station_id", "obs_date"]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def earlier_ingest(spark, sf001):
+    """Sessions that train have usually stored readings before."""
+    ingest_daily_observations(spark, sf001)
+
+
 def _keys(df):
     return sorted(tuple(r) for r in df.select(*KEY).collect())
 
@@ -49,3 +56,25 @@ def test_importances_are_ranked(spark, sf001):
         assert [r["rank"] for r in rows] == list(range(1, 16))
         gains = [r.importance for r in rows]
         assert gains == sorted(gains, reverse=True) and 0 < sum(gains) <= 1 + 1e-9
+
+
+def test_every_model_scores_the_rows_it_can(spark, sf001):
+    rows = models.labelled_table(spark, sf001)
+    windows = rows.withColumnRenamed("label", "flood_risk")
+    able = {"random_forest": rows.na.drop(subset=FEATURES_22), "xgboost": rows,
+            "lstm_cnn": sequence_next_step(windows), "transformer": sequence_same_step(windows)}
+    got = models.predict_proba(spark, sf001)
+    assert {r.model: r["count"] for r in got.groupBy("model").count().collect()} == {n: df.count() for n, df in able.items()}
+    cut = F.when(F.col("model") == "lstm_cnn", F.col("probability") > 0.5).otherwise(F.col("probability") >= 0.5)
+    assert got.where(cut.cast("int") != F.col("prediction")).isEmpty()
+
+
+def test_a_failed_model_is_reported_and_stops_the_jobs_that_need_it(spark, sf001, monkeypatch):
+    def broken(rows, kind):
+        raise ValueError("made up for the test")
+    monkeypatch.setattr(models, "_FITTED", {})
+    monkeypatch.setattr(models, "FITTERS", dict.fromkeys(models.MODEL_NAMES, broken))
+    got = models.train_and_evaluate_models(spark, sf001).collect()
+    assert len(got) == 8 and all(r.status == "failed" and r.auc is None for r in got)
+    with pytest.raises(ValueError, match="made up"):
+        models.predict_proba(spark, sf001)
