@@ -8,12 +8,14 @@ not with the store.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pluvio.operators.schemas import union_schema
 from pluvio.session import path_exists, remove_path, storage_root
 
 
@@ -35,6 +37,31 @@ def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def store_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Every column that a store has ever had, with the widest type it came in."""
+    notes, known = f"{path.rstrip('/')}/_schema", T.StructType([])
+    if path_exists(spark, notes):
+        for row in spark.read.text(notes).collect():
+            known = union_schema(known, T.StructType.fromJson(json.loads(row.value)))
+    elif path_exists(spark, path):
+        known = spark.read.parquet(path).schema
+    return known
+
+
+def open_store(spark: SparkSession, path: str) -> DataFrame:
+    """A store with all its columns; rows of batches that lacked one have NULL there."""
+    return read_store(spark, path, store_schema(spark, path))
+
+
+def _extend_schema(spark: SparkSession, path: str, new: T.StructType) -> T.StructType:
+    """Note the columns of a batch that is about to be written; readers skip the folder of notes."""
+    known = store_schema(spark, path)
+    full = union_schema(known, new)
+    if [(f.name, f.dataType) for f in full] != [(f.name, f.dataType) for f in known] or not path_exists(spark, path):
+        spark.createDataFrame([(full.json(),)], "value string").coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/_schema")
+    return full
+
+
 def _touched_years(batch: DataFrame) -> list[int]:
     # One value per calendar year in the batch: a bounded, tiny collect that
     # drives partition pruning of the store read.
@@ -57,6 +84,7 @@ def _append(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -
     years = _touched_years(batch)
     if not years:
         return 0
+    _extend_schema(spark, path, batch.schema)
     stored = read_store(spark, path, batch.schema).where(F.col("year").isin(years))
     written = Observation()
     (batch.join(stored.select(*keys), keys, "left_anti").observe(written, F.count(F.lit(1)).alias("n"))
@@ -89,20 +117,24 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     ``_staging`` folder (ignored by readers), then swapped in with a dynamic
     partition overwrite; the staged copy is removed afterwards.  Replaying a
     batch gives the same rows.
+
+    The store keeps every column it has ever had.  A row of the batch replaces
+    the stored row as a whole, with NULL in columns that the batch lacks.
     """
     storage_root(spark)
     batch = batch.checkpoint()
     years = _touched_years(batch)
     if not years:
         return []
-    stored = read_store(spark, path, batch.schema).where(F.col("year").isin(years))
-    both = stored.unionByName(batch)
+    schema = _extend_schema(spark, path, batch.schema)
+    stored = read_store(spark, path, schema).where(F.col("year").isin(years))
+    both = stored.unionByName(batch, allowMissingColumns=True).select(*[F.col(f.name).cast(f.dataType) for f in schema])
     order = [order_col] if isinstance(order_col, str) else order_col
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() if earliest else F.col(c).desc() for c in order])
     merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy("year").parquet(staging)
-    staged = spark.read.schema(batch.schema).parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(path))
     remove_path(spark, staging)
