@@ -62,10 +62,10 @@ def _extend_schema(spark: SparkSession, path: str, new: T.StructType) -> T.Struc
     return full
 
 
-def _touched_years(batch: DataFrame) -> list[int]:
-    # One value per calendar year in the batch: a bounded, tiny collect that
-    # drives partition pruning of the store read.
-    return [r[0] for r in batch.select("year").distinct().collect() if r[0] is not None]
+def touched_partitions(batch: DataFrame, column: str = "year") -> list[int]:
+    # One value per calendar year (or month) in the batch: a bounded, tiny
+    # collect that drives partition pruning of the store read.
+    return [r[0] for r in batch.select(column).distinct().collect() if r[0] is not None]
 
 
 def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -> int:
@@ -81,7 +81,7 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list
 
 
 def _append(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -> int:
-    years = _touched_years(batch)
+    years = touched_partitions(batch)
     if not years:
         return 0
     _extend_schema(spark, path, batch.schema)
@@ -100,7 +100,7 @@ def append_first_arrivals(spark: SparkSession, batch: DataFrame, path: str, keys
     """
     storage_root(spark)
     batch = batch.checkpoint()
-    years = _touched_years(batch)
+    years = touched_partitions(batch)
     stored = read_store(spark, path, batch.schema).where(F.col("year").isin(years))
     earlier = (batch.join(stored.select(*keys, F.col("ingest_seq").alias("_stored")), keys)
                .where("ingest_seq < _stored").select(*batch.columns))
@@ -109,10 +109,11 @@ def append_first_arrivals(spark: SparkSession, batch: DataFrame, path: str, keys
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
-                 order_col: str | list[str] = "ingest_seq", earliest: bool = False) -> list[int]:
+                 order_col: str | list[str] = "ingest_seq", earliest: bool = False,
+                 partition: str = "year") -> list[int]:
     """Upsert ``batch`` into the store so that the highest ``order_col`` per key wins (``earliest``: the lowest).
 
-    Only the year partitions the batch touches are read, merged and
+    Only the partitions (by the column ``partition``) the batch touches are read, merged and
     rewritten.  The merged partitions are first staged under the store's
     ``_staging`` folder (ignored by readers), then swapped in with a dynamic
     partition overwrite; the staged copy is removed afterwards.  Replaying a
@@ -123,20 +124,20 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     """
     storage_root(spark)
     batch = batch.checkpoint()
-    years = _touched_years(batch)
+    years = touched_partitions(batch, partition)
     if not years:
         return []
     schema = _extend_schema(spark, path, batch.schema)
-    stored = read_store(spark, path, schema).where(F.col("year").isin(years))
-    both = stored.unionByName(batch, allowMissingColumns=True).select(*[F.col(f.name).cast(f.dataType) for f in schema])
+    stored = read_store(spark, path, schema).where(F.col(partition).isin(years))
+    both = stored.unionByName(batch, allowMissingColumns=True).select(*schema.names)
     order = [order_col] if isinstance(order_col, str) else order_col
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() if earliest else F.col(c).desc() for c in order])
     merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("year").parquet(staging)
+    merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(path))
+     .partitionBy(partition).parquet(path))
     remove_path(spark, staging)
     return years
 
