@@ -216,70 +216,43 @@ def similarity_adjusted(model: Column, p: Column, sim: Column, base: Column,
     return F.when(p.isNull(), absent).otherwise(adj)
 
 
-# Seven-day what-if horizon, one entry per day offset 0-6.
-HORIZON = {
-    "temp_shift": [0, 2, -1, 1, -2, 3, 0],
-    "rain_factor": [1, 1.2, 0.8, 1.1, 1.5, 0.6, 1.3],
-    "humidity_shift": [0, 5, -3, 2, 8, -5, 3],
-    "base_probability": [0.3, 0.35, 0.4, 0.38, 0.45, 0.33, 0.42],
-    "similarity_weight": [1, 0.95, 0.9, 0.85, 0.8, 0.75, 0.7],
-    "random_forest": [1, 1.1, 1.05, 0.95, 1.15, 0.9, 1.2],
-    "xgboost": [1, 0.9, 1.1, 1.05, 0.85, 1.25, 0.95],
-    "lstm_cnn": [1, 1.2, 0.8, 1.1, 0.9, 1.3, 0.85],
-    "transformer": [1, 0.85, 1.15, 0.95, 1.25, 0.8, 1.1],
-}
-
-
-def horizon_days() -> Column:
-    """The horizon as an array of structs, one per day offset (a generator input)."""
-    return F.array(*[
-        F.struct(F.lit(i).alias("day_offset"),
-                 *[F.lit(float(HORIZON[k][i])).alias(k) for k in HORIZON])
-        for i in range(7)])
-
-
-def week_outlook(matched: DataFrame, daily_probability: DataFrame) -> DataFrame:
-    """Seven shifted days per dated request and per model, with adjusted probabilities and bands.
-
-    ``daily_probability`` holds (model, obs_date, probability): the model's
-    logged view of that date.  A model with no score on a day counts as
-    absent and takes the horizon's base probability.
+def latest_request_scores(scores: DataFrame) -> DataFrame:
+    """Each model's last probability for every request and day; ties in time go to the highest ``score_id``.
+
+    It is NULL where the model failed the last time.
+    """
+    last = F.max_by("probability", F.struct("scored_at", "score_id"))
+    return scores.groupBy("scenario_id", "model", "day_offset").agg(last.alias("model_probability"))
+
+
+def week_outlook(matched: DataFrame, scores: DataFrame, horizon: DataFrame) -> DataFrame:
+    """What-if days per dated request and model, with adjusted probabilities and bands.
+
+    ``horizon`` says how each day differs from the request: ``day_offset``,
+    ``temp_shift``, ``rain_factor``, ``humidity_shift``, ``similarity_weight``,
+    ``base_probability`` and a ``<model>_factor`` for each model.  It has a row
+    a day, so it is broadcast.  ``scores`` are those of
+    ``latest_request_scores``; a model without one takes the day's base
+    probability.
     """
-    dated = matched.where(F.col("target_date").isNotNull())
-    days = dated.select("*", F.explode(horizon_days()).alias("h"))
+    factors = F.create_map(*[x for m in MODEL_PARAMS for x in (F.lit(m), F.col(f"{m}_factor"))])
+    days = matched.where(F.col("target_date").isNotNull()).crossJoin(F.broadcast(horizon.withColumn("factors", factors)))
+    humidity = F.least(F.greatest(F.col("humidity") + F.col("humidity_shift"), F.lit(0.0)), F.lit(100.0))
     shifted = days.select(
-        "scenario_id", F.col("h.day_offset").alias("day_offset"),
-        F.date_add("target_date", F.col("h.day_offset")).alias("outlook_date"),
-        (F.col("avg_temp") + F.col("h.temp_shift")).alias("avg_temp"),
-        (F.col("precipitation") * F.col("h.rain_factor")).alias("precipitation"),
-        F.least(F.greatest(F.col("humidity") + F.col("h.humidity_shift"), F.lit(0.0)),
-                F.lit(100.0)).alias("humidity"),
-        F.coalesce(F.col("flood_severity"), F.lit(0.5)).alias("severity"),
-        F.col("h.similarity_weight").alias("similarity_weight"),
-        F.col("h.base_probability").alias("base_probability"),
-        F.col("h").alias("h"))
+        "scenario_id", "day_offset", F.date_add("target_date", F.col("day_offset")).alias("outlook_date"),
+        (F.col("avg_temp") + F.col("temp_shift")).alias("avg_temp"), (F.col("precipitation") * F.col("rain_factor")).alias("precipitation"),
+        humidity.alias("humidity"), F.coalesce(F.col("flood_severity"), F.lit(0.5)).alias("severity"),
+        "similarity_weight", "base_probability", "factors")
     rf = rain_features(F.col("precipitation"), "regime")
-    shifted = shifted.select(
-        "*", *[rf[c].alias(c) for c in ["is_rainy", "rain_hours", "max_hourly_rn"]],
-        similarity(F.col("avg_temp"), F.col("precipitation"), F.col("humidity"),
-                   F.col("severity"), F.col("similarity_weight")).alias("similarity"))
-    per_model = shifted.withColumn("model", F.explode(F.array(*[F.lit(m) for m in MODEL_PARAMS])))
-    day_factor = F.lit(1.0)
-    for name in MODEL_PARAMS:
-        day_factor = F.when(F.col("model") == name, F.col(f"h.{name}")).otherwise(day_factor)
-    probs = daily_probability.select(F.col("model").alias("_m"), F.col("obs_date").alias("_d"),
-                                     F.col("probability").alias("model_probability"))
-    j = per_model.join(probs, (per_model.model == probs._m) & (per_model.outlook_date == probs._d),
-                       "left")
-    p = F.when(F.col("model_probability").isNotNull(),
-               F.least(F.col("model_probability") * day_factor, F.lit(1.0)))
-    adj = similarity_adjusted(F.col("model"), p, F.col("similarity"), F.col("base_probability"),
-                              absent=F.col("base_probability"))
-    return j.select(
-        "scenario_id", "day_offset", "outlook_date", "model", "avg_temp", "precipitation",
-        "humidity", "is_rainy", "rain_hours", "max_hourly_rn", "similarity",
-        "model_probability", adj.alias("adjusted_probability"),
-        probability_band(adj).alias("band"))
+    close = similarity(F.col("avg_temp"), F.col("precipitation"), F.col("humidity"), F.col("severity"), F.col("similarity_weight"))
+    per_model = shifted.select("*", *[rf[c].alias(c) for c in ["is_rainy", "rain_hours", "max_hourly_rn"]], close.alias("similarity"),
+                               F.explode("factors").alias("model", "factor"))
+    scored = per_model.join(scores, ["scenario_id", "model", "day_offset"], "left")
+    adjusted = similarity_adjusted(F.col("model"), F.when(F.col("model_probability").isNotNull(), F.least(F.col("model_probability") * F.col("factor"), F.lit(1.0))),
+                                   F.col("similarity"), F.col("base_probability"), absent=F.col("base_probability"))
+    return scored.select(
+        "scenario_id", "day_offset", "outlook_date", "model", "avg_temp", "precipitation", "humidity", "is_rainy", "rain_hours",
+        "max_hourly_rn", "similarity", "model_probability", adjusted.alias("adjusted_probability"), probability_band(adjusted).alias("band"))
 
 
 # Ordinal of each probability band, 1 (low) to 4 (very high).

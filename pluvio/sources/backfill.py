@@ -34,9 +34,15 @@ def _clip(df: DataFrame, grain: str) -> DataFrame:
     ).where(F.col("chunk_start") <= F.col("chunk_end"))
 
 
-def plan_backfill(stations: DataFrame, as_of: str) -> DataFrame:
-    """Request chunks by day, 7-day block (restarting each 1 January) and calendar month."""
-    rng = collection_range(stations, F.date_sub(_d(as_of), 1))
+def plan_backfill(stations: DataFrame, as_of: str, max_days: int | None = None) -> DataFrame:
+    """Request chunks by day, 7-day block (restarting each 1 January) and calendar month, up to the day before ``as_of``.
+
+    ``max_days`` plans a trailing refresh: that last day and as many days before it.
+    """
+    last = F.date_sub(_d(as_of), 1)
+    rng = collection_range(stations, last)
+    if max_days is not None:
+        rng = rng.withColumn("range_start", F.greatest("range_start", F.date_sub(last, max_days))).where("range_start <= range_end")
     days = rng.select("*", F.explode(F.sequence("range_start", "range_end")).alias("cs")) \
         .withColumn("ce", F.col("cs"))
     years = rng.select("*", F.explode(F.sequence(F.year("range_start"), F.year("range_end"))).alias("y"))

@@ -55,11 +55,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_scores": _schema(
         ("score_id", L), ("model", S), ("station_id", S), ("obs_date", DT),
         ("precipitation", D), ("label", I), ("probability", D), ("scored_at", TS)),
+    "request_scores": _schema(
+        ("score_id", L), ("scenario_id", L), ("model", S), ("day_offset", I), ("probability", D), ("scored_at", TS)),
+    "outlook_days": _schema(
+        ("day_offset", I), ("temp_shift", D), ("rain_factor", D), ("humidity_shift", D), ("similarity_weight", D), ("base_probability", D),
+        ("random_forest_factor", D), ("xgboost_factor", D), ("lstm_cnn_factor", D), ("transformer_factor", D)),
 }
+SCHEMAS["current_responses"] = SCHEMAS["api_responses"]
 
 # Reference tables of fixed size (a few dozen rows at any scale); joins may
 # broadcast them without a size check.
-FIXED_SIZE_TABLES = frozenset({"districts", "flood_periods", "flood_events"})
+FIXED_SIZE_TABLES = frozenset({"districts", "flood_periods", "flood_events", "outlook_days"})
 
 
 def table_path(tables_dir: str, name: str) -> str:
