@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.operators import news, pages
@@ -72,6 +72,29 @@ def refresh_weather_snapshot(spark: SparkSession, tables_dir: str, store: str |
     return latest_snapshot(spark, path, dated.schema).drop("snapshot_date")
 
 
+def weather_snapshot_history(spark: SparkSession, tables_dir: str, store: str | None = None, zone: str = "Asia/Seoul") -> DataFrame:
+    """The city snapshot as it stood at the end of each local date with new pages: the current one and all its backups.
+
+    Each date is a partition of ``store`` (a new folder by default), and the
+    last one is the current snapshot.  Refreshing dates again replaces theirs
+    only.  A city without a new page keeps its older values.
+    """
+    local = F.to_date(F.convert_timezone(F.current_timezone(), F.lit(zone), F.col("fetched_at").cast("timestamp_ntz")))
+    landed = table(spark, tables_dir, "weather_pages").withColumn("day", local)
+    newest = F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id"))
+    daily = landed.groupBy("city", "day").agg(newest.alias("p")).select("city", "day", "p.*")
+    parsed = pages.parse_weather_text(pages.extract_weather_fields(daily)).select(*SNAPSHOT_COLUMNS)
+    # a page counts from its own date to the one before the city's next page; there is one date a day, so they are broadcast
+    dates = landed.agg(F.array_sort(F.collect_set("day")).alias("dates"))
+    later = F.lead("day").over(Window.partitionBy("city").orderBy("day"))
+    spans = parsed.withColumn("day", local).withColumn("next", later).crossJoin(F.broadcast(dates))
+    held = F.filter("dates", lambda d: (d >= F.col("day")) & F.coalesce(d < F.col("next"), F.lit(True)))
+    path = store or f"{new_run_dir(spark, 'snapshot_history')}/snapshots"
+    (spans.select(F.explode(held).alias("snapshot_date"), *SNAPSHOT_COLUMNS).repartition("snapshot_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path))
+    return spark.read.parquet(path).select("snapshot_date", *SNAPSHOT_COLUMNS)
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------
 
 
