@@ -11,7 +11,8 @@ differ in parity, so only even ones emit two-bit variants; and of three
 differing bits two always share a half, so these variants flip two bits of
 the same half.  Before that, a cheap round of the same kind on the halves
 alone (one of them differs in a bit at most) keeps only fingerprints that
-have a possible partner.  Neither loses a link.
+have a possible partner, and tells which half the other bits lie in.  Neither
+loses a link.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvio.llm.common import settle, text_slices
+from pluvio.llm.common import partitions, settle, text_slices
 from pluvio.llm.components import connected_components
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,21 +77,23 @@ def _signed(bits: int) -> int:
 
 
 def _with_partner(prints: DataFrame) -> DataFrame:
-    """The fingerprints that share a half with another one, up to one flipped bit.
+    """``simhash``, and per half (``high``, ``low``) whether another one has it too, up to one flipped bit.
 
     A bit separates halves of different parity, so the odd ones alone flip.
+    Fingerprints without any partner go.
     """
-    high = F.shiftrightunsigned("simhash", 32)
-    low = F.col("simhash").bitwiseAND(0xFFFFFFFF)
+    halves = F.array(F.struct(F.lit(0).alias("side"), F.shiftrightunsigned("simhash", 32).alias("half")),
+                     F.struct(F.lit(1).alias("side"), F.col("simhash").bitwiseAND(0xFFFFFFFF).alias("half")))
     flips = F.array(*[F.lit(0), *[F.lit(1 << i) for i in range(32)]])
-    halves = (prints.select("simhash", F.explode(F.array(F.struct(F.lit(0).alias("side"), high.alias("half")),
-                                                          F.struct(F.lit(1).alias("side"), low.alias("half")))).alias("h"))
-              .select("simhash", "h.side", "h.half"))
-    keys = halves.select("simhash", "side", F.explode(
-        F.when(F.bit_count("half") % 2 == 1, F.transform(flips, lambda f: F.col("half").bitwiseXOR(f)))
-        .otherwise(F.array("half"))).alias("half"))
-    met = keys.groupBy("side", "half").agg(F.min("simhash").alias("a"), F.max("simhash").alias("b")).where("a != b").select("side", "half")
-    return keys.join(met, ["side", "half"], "left_semi").select("simhash").distinct()
+    # the side is the 33rd bit, so one number is the key
+    key = F.col("half").bitwiseOR(F.shiftleft(F.col("side").cast("long"), 32))
+    keys = prints.select("simhash", F.explode(halves).alias("h")).select("simhash", "h.*").select(
+        "simhash", F.explode(F.when(F.bit_count("half") % 2 == 1, F.transform(flips, lambda f: key.bitwiseXOR(f))).otherwise(F.array(key))).alias("key"))
+    # dealt once, for both the grouping and the join
+    keys = keys.repartition("key")
+    met = keys.groupBy("key").agg(F.min("simhash").alias("a"), F.max("simhash").alias("b")).where("a != b").select("key")
+    side = F.shiftrightunsigned("key", 32) == 1
+    return keys.join(met, "key", "left_semi").groupBy("simhash").agg(F.bool_or(~side).alias("high"), F.bool_or(side).alias("low"))
 
 
 def near_links(prints: DataFrame) -> DataFrame:
@@ -100,15 +103,18 @@ def near_links(prints: DataFrame) -> DataFrame:
     are connected by links; the number of links is at most that of variants.
     """
     single = [1 << i for i in range(64)]
-    double = [(1 << a) | (1 << b) for half in (range(32), range(32, 64)) for a, b in combinations(half, 2)]
     # Tables of the flips as one-row constants: (near, mask), near = at most one bit flipped.
-    near = F.expr(f"array({','.join(f'{_signed(m)}L' for m in [0, *single])})")
-    far = F.expr(f"array({','.join(f'{_signed(m)}L' for m in double)})")
-    rows = _with_partner(prints.select("simhash").distinct())
+    table = lambda masks: F.expr(f"array({','.join(f'{_signed(m)}L' for m in masks)})")
+    near = table([0, *single])
+    in_low, in_high = (table([(1 << a) | (1 << b) for a, b in combinations(half, 2)]) for half in (range(32), range(32, 64)))
+    # the few rows make hundreds of variants each, so they are spread over all tasks first
+    rows = settle(_with_partner(prints.select("simhash").distinct())).repartition(partitions(prints.sparkSession), "simhash")
     even = rows.where(F.bit_count("simhash") % 2 == 0)
+    # a partner that shares one half differs in two or three bits of the other
+    far = F.concat(F.when(F.col("low"), in_high).otherwise(table([]).cast("array<long>")), F.when(F.col("high"), in_low).otherwise(table([]).cast("array<long>")))
     reached = (rows.select("simhash", F.lit(True).alias("near"), F.explode(near).alias("mask"))
                .union(even.select("simhash", F.lit(False), F.explode(far)))
-               .select("simhash", "near", F.col("simhash").bitwiseXOR(F.col("mask")).alias("variant")))
+               .select("simhash", "near", F.col("simhash").bitwiseXOR(F.col("mask")).alias("variant"))).repartition("variant")
     hubs = (reached.groupBy("variant").agg(F.min(F.when(F.col("near"), F.col("simhash"))).alias("hub"),
                                             F.min("simhash").alias("low"), F.max("simhash").alias("high"))
             .where("hub is not null and low != high").select("variant", "hub"))
