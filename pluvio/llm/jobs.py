@@ -86,8 +86,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with those labelled good as the trusted ones."""
-    trusted = read(spark, tables_dir, "labels").where("quality = 1")
-    return apply_rules(read(spark, tables_dir, "documents"), trusted)
+    labels = read(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return apply_rules(read(spark, tables_dir, "documents"), labels)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

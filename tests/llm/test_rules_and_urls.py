@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+import xxhash
 
 from pluvio.llm import quality_rules
 from pluvio.llm.quality_rules import apply_rules, rule_counts
@@ -38,27 +39,36 @@ def test_texts_unlike_the_trusted_ones_go(spark):
     good, bad = [f"word{i}" for i in range(300)], [f"junk{i}" for i in range(300)]
     rows = [(i, say(good if i % 4 else bad)) for i in range(80)] + [(500, None), (None, say(good)), (1, say(good))]
     df = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, log_ratio double")
-    trusted = spark.createDataFrame([(i,) for i in range(40) if i % 4], "doc_id long")
-    got = apply_rules(df, trusted).collect()
+    labels = spark.createDataFrame([(i, i % 4 > 0) for i in range(40)] + [(None, True), (9999, None)], "doc_id long, good boolean")
+    got = apply_rules(df, labels).collect()
     assert len(got) == len(rows)
     assert {r.doc_id for r in got if not r.kept} == {i for i in range(80) if i % 4 == 0} | {500}
-    assert all(r.kept for r in apply_rules(df.where("doc_id < 500"), trusted.limit(0)).collect())
-    assert apply_rules(df.limit(0), trusted).count() == 0
+    assert all(r.kept for r in apply_rules(df.where("doc_id < 500"), labels.limit(0)).collect())
+    assert apply_rules(df.limit(0), labels).count() == 0
 
 
-@pytest.mark.parametrize("common", [1 << 20, 500])
-def test_every_ngram_counts_for_itself_in_a_large_vocabulary(spark, monkeypatch, common):
-    monkeypatch.setattr(quality_rules, "COMMON", common)
+def bucket(*words):
+    seed = 42
+    for w in words:
+        seed = xxhash.xxh64_intdigest(w.encode(), seed)
+    return seed % quality_rules.BUCKETS
+
+
+@pytest.mark.parametrize("max_fit", [quality_rules.MAX_FIT, 120])
+def test_ratios_equal_plain_counts_of_a_bounded_sample(spark, max_fit):
     rng = random.Random(4)
     texts = [" ".join(rng.choice([f"w{rng.randrange(60_000)}", f"common{rng.randrange(20)}"]) for _ in range(400)) for _ in range(500)]
     texts += [" ".join(f"junk{rng.randrange(40)}" for _ in range(80)) for _ in range(30)]
-    grams = [[g for i, w in enumerate(words) for g in ((w,), tuple(words[i:i + 2]))[:1 + (i + 1 < len(words))]] for words in map(str.split, texts)]
-    n, good = Counter(g for found in grams for g in found), Counter(g for found in grams[:250] for g in found)
+    grams = [[bucket(*g) for i, w in enumerate(words) for g in ((w,), tuple(words[i:i + 2]))[:1 + (i + 1 < len(words))]] for words in map(str.split, texts)]
+    signed = lambda i: (xxhash.xxh64_intdigest(i.to_bytes(8, "little"), 42) + (1 << 63)) % (1 << 64)
+    sample = sorted(range(0, 530, 2), key=signed)[:max_fit]
+    n = Counter(g for i in sample for g in grams[i])
+    good = Counter(g for i in sample if i < 250 for g in grams[i])
     share = good.total() / n.total()
     want = [sum(math.log((good[g] + 5) / (n[g] * share + 5)) for g in found) / len(found) for found in grams]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.log_ratio for r in apply_rules(df, spark.range(250).toDF("doc_id")).collect()}
-    assert len(n) > 1 << 16
+    labels = spark.createDataFrame([(i, i < 250) for i in range(0, 530, 2)], "doc_id long, good boolean")
+    got = {r.doc_id: r.log_ratio for r in apply_rules(df, labels, max_fit=max_fit).collect()}
     assert [got[i] for i in range(len(texts))] == pytest.approx(want)
 
 
