@@ -6,12 +6,18 @@ symbols with a sequence number each.  Every round looks up the rank of all
 neighbouring pairs, takes each sequence's lowest rank and merges all its
 occurrences at once; sequences without a mergeable pair leave the batch.
 What counts is how many symbols survive, so no token id is ever built.
+
+A very long sequence goes through many rounds, each with few merges.  It is
+kept as a linked array with the positions of every rank at hand, so that a
+round costs what it merges and not what the sequence holds.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The split pattern of byte-level BPE vocabularies of the GPT-2 family.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_RANK = np.iinfo(np.int64).max
+LONG_PIECE = 2048
 
 
 def byte_symbols() -> dict[str, int]:
@@ -41,6 +48,12 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+def every_second(first: np.ndarray) -> np.ndarray:
+    """Which of some equal pairs merge, given where runs of overlapping ones begin: "aaa" holds "aa" twice, but merges once."""
+    order = np.arange(len(first))
+    return (order - np.maximum.accumulate(np.where(first, order, 0))) % 2 == 0
+
+
 class MergeTable:
     """The merges of a tokenizer file as sorted arrays, and the counting itself."""
 
@@ -60,8 +73,52 @@ class MergeTable:
         special = [t["content"] for t in spec.get("added_tokens", ())]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
 
+    def surviving_long(self, piece: bytes) -> int:
+        """How many tokens one long byte sequence ends as."""
+        n = alive = len(piece)
+        # the last place stands for the end; its symbol is in no pair
+        symbols = np.append(self.byte_id[np.frombuffer(piece, np.uint8)], self.width - 1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        ranks = np.full(n + 1, NO_RANK)
+        places, queue = defaultdict(list), []
+
+        def rank(at: np.ndarray) -> None:
+            keys = symbols[at] * self.width + symbols[after[at]]
+            found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            ranks[at] = now = np.where(self.keys[found] == keys, self.ranks[found], NO_RANK)
+            for i, r in zip(at.tolist(), now.tolist(), strict=True):
+                if r != NO_RANK:
+                    if r not in places:
+                        heapq.heappush(queue, r)
+                    places[r].append(i)
+
+        rank(np.arange(n))
+        while queue:
+            lowest = heapq.heappop(queue)
+            at = np.array(sorted(set(places.pop(lowest))))
+            at = at[ranks[at] == lowest]
+            if not len(at):
+                continue
+            at = at[every_second(np.append(True, after[at[:-1]] != at[1:]))]
+            gone = after[at]
+            symbols[at] = self.made[lowest]
+            ranks[gone] = NO_RANK
+            after[at] = after[gone]
+            before[after[at]] = at
+            alive -= len(at)
+            left = before[at]
+            rank(np.concatenate([left[left >= 0], at]))
+        return alive
+
     def surviving(self, pieces: list[bytes]) -> np.ndarray:
         """How many tokens each non-empty byte sequence ends as."""
+        long = {i: self.surviving_long(p) for i, p in enumerate(pieces) if len(p) > LONG_PIECE}
+        if long:
+            counts = np.ones(len(pieces), np.int64)
+            short = np.array([i for i in range(len(pieces)) if i not in long], np.int64)
+            counts[list(long)] = list(long.values())
+            counts[short] = self.surviving([pieces[i] for i in short.tolist()])
+            return counts
         counts = np.ones(len(pieces), np.int64)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         symbols = self.byte_id[np.frombuffer(b"".join(pieces), np.uint8)]
@@ -77,10 +134,7 @@ class MergeTable:
             done = lowest == NO_RANK
             counts[owner[starts[done]]] = sizes[done]
             merge = np.flatnonzero((ranks == np.repeat(lowest, sizes)) & (ranks != NO_RANK))
-            # "aaa" holds the pair "aa" twice, overlapping: every second one of such a run merges
-            first = np.append(True, np.diff(merge) != 1) if len(merge) else np.zeros(0, bool)
-            run_start = np.maximum.accumulate(np.where(first, np.arange(len(merge)), 0))
-            merge = merge[(np.arange(len(merge)) - run_start) % 2 == 0]
+            merge = merge[every_second(np.append(True, np.diff(merge) != 1)[:len(merge)])]
             symbols[merge] = self.made[ranks[merge]]
             keep = np.repeat(~done, sizes)
             keep[merge + 1] = False

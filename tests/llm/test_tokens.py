@@ -15,7 +15,8 @@ from pluvio.llm.token_counts import SPLIT_PATTERN, count_tokens
 
 ODD = [None, "", " ", "a", "  two  spaces \n\n x", "don't we'll 'S 12345 ½ ²", "aaaaaaa" * 40, "x" * 5000,
        "<|endoftext|>", "a<|endoftext|><|endoftext|> b", "日本語のテキスト 漢字", "e\u0301 \u00a0\u2003 \x1c\x1f \x85 z",
-       "🙂🙂 👩‍👩‍👧", "\t\tif x:\r\n\t  y", "''s ''''ll", "The\x00end", "word " * 3000]
+       "🙂🙂 👩‍👩‍👧", "\t\tif x:\r\n\t  y", "''s ''''ll", "The\x00end", "word " * 3000,
+       "".join("etaoinshrdlu"[i * i * 7919 % 8191 % 12] for i in range(30_000)) + " tail", "ab" * 2000 + "a" * 3001]
 
 
 @pytest.fixture(scope="module")
