@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_BYTES = 8 << 20
+FED_BYTES = 1 << 16
+BLOCKS_A_FILE = 16
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 RECORD = ("archive string, offset long, length long, gap string, record_id string, record_type string, refers_to string, "
           "target_uri string, payload_bytes long, payload_digest string, payload binary")
@@ -63,14 +65,15 @@ def members(record: bytes) -> bytes:
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: str = "url", payload_col: str = "html",
-                   min_revisit_bytes: int = 0, records_a_file: int = 4000) -> None:
-    """Write one record a page to new archives in the folder ``path``.
+                   min_revisit_bytes: int = 0, archive_bytes: int = 64 << 20) -> None:
+    """Write one record a page to new archives of about ``archive_bytes`` at most in the folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one
     with the smallest id is a response and later ones revisit it.  Null
     payloads are empty.  Repeated rows of the smallest id are all responses;
     a page without an id only ever revisits, and is a response if no page
-    with an id has its payload.
+    with an id has its payload.  Only a record that is
+    large itself makes an archive larger.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("rank"), F.col(uri_col).cast("string").alias("uri"), payload.alias("payload"))
@@ -80,54 +83,66 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
                 .select(F.coalesce("id", F.lit("")).alias("key"), "sha1", F.col("first").cast("string")).distinct())
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        named = lambda v: None if v is None or pd.isna(v) else f"urn:page:{v}"
+        block = bytearray()
         for batch in batches:
-            named = lambda v: None if v is None or pd.isna(v) else f"urn:page:{v}"
-            yield pd.DataFrame({"record": [members(record_bytes(named(i) or "urn:page:", u, p, named(f)))[:-1] for i, u, p, f in
-                                           zip(batch["id"], batch["uri"], batch["payload"], batch["first"], strict=True)]})
+            for i, u, p, f in zip(batch["id"], batch["uri"], batch["payload"], batch["first"], strict=True):
+                block += members(record_bytes(named(i) or "urn:page:", u, p, named(f)))
+                if len(block) > archive_bytes // BLOCKS_A_FILE:
+                    yield pd.DataFrame({"block": [bytes(block[:-1])]})
+                    block.clear()
+        if block:
+            yield pd.DataFrame({"block": [bytes(block[:-1])]})
 
     (rows.withColumn("key", F.coalesce("id", F.lit(""))).withColumn("sha1", F.sha1("payload")).join(revisits, ["key", "sha1"], "left")
-     .select("id", "uri", "payload", "first").mapInPandas(build, "record binary")
-     .select(F.col("record").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", records_a_file).text(path))
+     .select("id", "uri", "payload", "first").mapInPandas(build, "block binary")
+     .select(F.col("block").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", BLOCKS_A_FILE).text(path))
 
 
 def _inflated(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The gzip member at ``at`` and where it ends, if it is whole and its checksum holds."""
-    unzip = zlib.decompressobj(31)
-    try:
-        out = unzip.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    return (out, len(data) - len(unzip.unused_data)) if unzip.eof else None
+    unzip, out = zlib.decompressobj(31), []
+    while not unzip.eof and at < len(data):
+        fed = data[at:at + FED_BYTES]
+        try:
+            out.append(unzip.decompress(fed))
+        except zlib.error:
+            return None
+        at += len(fed)
+    return (b"".join(out), at - len(unzip.unused_data)) if unzip.eof else None
 
 
 def _record_at(data: bytes, at: int) -> tuple[dict, bytes, int] | str:
     """Header fields, block and end of the record at ``at``, or why there is none."""
-    plain = data[at:at + 5] == b"WARC/"
+    plain = data.startswith(b"WARC/", at)
     if plain:
-        text, end = data[at:], len(data)
+        text, start, end = data, at, len(data)
     else:
         member = _inflated(data, at)
         if member is None:
             return "damaged member"
-        text, end = member
-    head = text.find(b"\r\n\r\n")
-    if text[:5] != b"WARC/" or head < 0:
+        (text, end), start = member, 0
+    head = text.find(b"\r\n\r\n", start)
+    if not text.startswith(b"WARC/", start) or head < 0:
         return "no record header"
-    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in text[:head].decode("utf-8", "replace").split("\r\n")[1:])}
+    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in text[start:head].decode("utf-8", "replace").split("\r\n")[1:])}
     if not fields.get("content-length", "").isdigit():
         return "no length"
     size = head + 4 + int(fields["content-length"])
-    while not plain and len(text) < size + 4:
+    parts, length = [text], len(text)
+    while not plain and length < size + 4:
         member = _inflated(data, end)
         if member is None or member[0][:5] == b"WARC/":
             return "truncated record"
-        text, end = text + member[0], member[1]
+        parts.append(member[0])
+        length, end = length + len(member[0]), member[1]
+    text = b"".join(parts) if len(parts) > 1 else text
     block = text[head + 4:size]
     if text[size:size + 4] != b"\r\n\r\n":
         return "wrong length"
     if fields.get("warc-block-digest", f"sha1:{digest(block)}") != f"sha1:{digest(block)}":
         return "wrong block digest"
-    return fields, block, at + size + 4 if plain else end
+    return fields, block, size + 4 if plain else end
 
 
 def salvage(archive: str, data: bytes) -> Iterator[tuple]:

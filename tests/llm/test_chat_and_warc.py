@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import os
+import zlib
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +48,7 @@ def test_archive_round_trip(spark, tmp_path):
     big = "z" * (9 << 20)
     pages = [(5, "http://a/ b\n", "<p>é</p>"), (3, None, "<p>é</p>"), (7, "u", None), (8, "u", ""), (3, None, "<p>é</p>"), (None, "u", "<p>é</p>"), (1, "u", big)]
     df = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, rank int").repartition(3)
-    write_archives(df, str(tmp_path / "w"), records_a_file=2)
+    write_archives(df, str(tmp_path / "w"), archive_bytes=1600)
     rows = read_archives(spark, str(tmp_path / "w")).collect()
     assert all(r.gap is None for r in rows)
     got = sorted((r.record_id, r.record_type, r.refers_to or "", r.payload_bytes, r.payload_digest) for r in rows)
@@ -71,3 +74,25 @@ def test_salvage_skips_damage_and_reports_it():
     gaps = [(r[1], r[2]) for r in rows if r[3]]
     assert gaps == [(len(parts[0]), len(hurt) + 4), (len(parts[0] + hurt + parts[2]) + 4, len(plain) - 30), (len(data) - len(parts[3]) + 3, len(parts[3]) - 3)]
     assert sum(r[2] for r in rows) == len(data)
+
+
+def test_reading_looks_at_every_byte_once(monkeypatch):
+    import pluvio.llm.warc as warc
+
+    fed = []
+
+    class Counted:
+        def __init__(self, *args):
+            self.inner = zlib.decompressobj(*args)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def decompress(self, data):
+            fed.append(len(data))
+            return self.inner.decompress(data)
+
+    data = b"".join(members(record_bytes(f"urn:page:{i}", "u", os.urandom(200_000), None)) for i in range(40))
+    monkeypatch.setattr(warc, "zlib", SimpleNamespace(decompressobj=Counted, error=zlib.error))
+    assert sum(r[3] is None for r in salvage("f", data)) == 40
+    assert sum(fed) < 2 * len(data)
