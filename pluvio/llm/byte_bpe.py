@@ -5,7 +5,8 @@ overlap.  Every chunk is pre-tokenised on its own, in parallel, and reports
 where its pre-tokens begin inside the overlaps.  Pre-tokenisation depends on
 nothing before a pre-token's start, so from the first start that two
 neighbours share they agree for good: there the text is cut, and the pieces
-are encoded in parallel.  Where neighbours never agree (a word longer than
+are encoded in parallel.  Chunks and pieces are dealt by text and number, so
+many tasks share one text.  Where neighbours never agree (a word longer than
 the overlap), the text stays in one piece from the last agreed cut on.
 """
 
@@ -80,7 +81,7 @@ def _agreed_cuts(long_texts: DataFrame, chunk_chars: int, overlap: int) -> DataF
               .select("digest", "text", F.explode(F.sequence(F.lit(0), last)).alias("n"))
               .select("digest", (F.col("n") * chunk_chars).alias("at"),
                       F.expr(f"substring(text, n * {chunk_chars} + 1, {chunk_chars + overlap})").alias("chunk")))
-    marks = chunks.mapInPandas(starts, f"digest string, at int, head {begins}, tail {begins}")
+    marks = chunks.repartition("digest", "at").mapInPandas(starts, f"digest string, at int, head {begins}, tail {begins}")
     order = Window.partitionBy("digest").orderBy("at")
     shared = F.array_min(F.array_intersect(F.lag("tail").over(order), "head"))
     return (marks.withColumn("cut", F.when(F.col("at") == 0, 0).otherwise(shared))
@@ -107,7 +108,7 @@ def encode_texts(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_co
     piece = F.expr("substring(text, cut + 1, coalesce(get(cuts, n + 1), length(text)) - cut)")
     pieces = (texts.join(cuts, "digest").select("digest", "text", "cuts", F.posexplode("cuts").alias("n", "cut"))
               .select("digest", "n", piece.alias("piece")))
-    encoded = (_encode_rows(pieces, ranks_path, ["digest", "n"], "piece").groupBy("digest")
+    encoded = (_encode_rows(pieces.repartition("digest", "n"), ranks_path, ["digest", "n"], "piece").groupBy("digest")
                .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("n", "token_ids"))),
                                           lambda p: p["token_ids"])).alias("token_ids")))
     return short.unionByName(long_rows.select(id_col, "digest").join(encoded, "digest").select(id_col, "token_ids"))
