@@ -94,3 +94,16 @@ def test_odd_characters_do_not_hide_a_host(spark):
     df = spark.createDataFrame([(i, u, day) for i, u in enumerate(blocked + free)], "page_id long, url string, fetched_at timestamp")
     lists = spark.createDataFrame([(d, "spam", day, True) for d in ("spam.example", "b\u00fccher.example")], "domain string, category string, changed_at timestamp, listed boolean")
     assert {r.url for r in filter_urls(df, lists).collect() if r.blocked} == set(blocked)
+
+
+def test_hot_hosts_are_judged_like_all_others(spark):
+    at = lambda day: datetime(2024, 1, 1 + day)
+    changes = [("hot.example", "ads", at(2), True), ("hot.example", "ads", at(6), False), ("b.example", "spam", at(4), True), ("example", "tld", at(8), True)]
+    hosts = ["www.hot.example"] * 20 + ["x.b.example", "b.example", "clean.test", "clean.test", None]
+    rows = [(i, h and f"http://{h}/{i}", at(i * 7 % 10)) for i, h in enumerate(hosts)]
+    span = [("hot.example", 2, 6), ("b.example", 4, 99), ("example", 8, 99)]
+    want = {i: any(h and f".{h}".endswith(f".{d}") and a <= i * 7 % 10 < b for d, a, b in span) for i, h in enumerate(hosts)}
+    df = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp")
+    lists = spark.createDataFrame(changes, "domain string, category string, changed_at timestamp, listed boolean")
+    for frequent in (0, 1, 256):
+        assert {r.page_id: r.blocked for r in filter_urls(df, lists, frequent_hosts=frequent).collect()} == want
