@@ -8,6 +8,11 @@ case is found too.  The values behind the placeholders
 then have to correspond: along one alignment, each value of the item stands
 for one value of the document.  Two may become the same one, as small numbers
 often do.  Windows that contradict the most frequent choice do not count.
+
+A document must hold most windows of an item, so it holds at least one of any
+few more than it may lack.  Only the windows of each item that are rarest in
+the documents are joined first; a phrase that thousands of items and documents
+share brings no pair about by itself.
 """
 
 from __future__ import annotations
@@ -161,6 +166,17 @@ def consistent(found: Column) -> Column:
     return F.when(clear, found).otherwise(let(wrong, lambda bad: F.filter(found, lambda w: ~F.arrays_overlap(w["pairs"], bad))))
 
 
+def rarest_windows(item_windows: DataFrame, found: DataFrame, min_share: float) -> DataFrame:
+    """``item`` and ``window``: so many of each item's rarest places that no text with ``min_share`` of all lacks every one."""
+    often = found.groupBy("window").agg(F.count("*").alias("often"))
+    places = (item_windows.join(often, "window", "left").groupBy("item", "item_at")
+              .agg(F.sum(F.coalesce("often", F.lit(0))).alias("often"), F.collect_set("window").alias("windows")))
+    item = Window.partitionBy("item")
+    may_lack = F.floor(F.count("*").over(item) * (1 - min_share) + 1e-6)
+    return (places.withColumn("rank", F.row_number().over(item.orderBy("often", "item_at"))).withColumn("may_lack", may_lack)
+            .where("rank <= may_lack + 1").select("item", F.explode("windows").alias("window")).distinct())
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
                text_col: str = "text", window: int = 5, min_share: float = 0.8, filter_windows: int = 1_000_000) -> DataFrame:
     """Documents that hold benchmark items: ``id_col``, ``item_col``, ``share``, ``same_values``.
@@ -185,8 +201,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     if hashes.count() <= filter_windows:
         wanted, vocabulary = {r.window for r in hashes.collect()}, _vocabulary(benchmark, text_col)
     found = template_windows(documents, id_col, text_col, window, wanted, vocabulary).drop("names")
+    if wanted is None:
+        found = found.join(hashes, "window", "left_semi")
+    found = settle(found)
     item_windows = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"), "names")
-    met = found.join(item_windows, "window").withColumn("shift", F.col("at") - F.col("item_at"))
+    likely = (found.select(F.col("id").alias("doc"), "window").distinct().join(rarest_windows(item_windows, found, min_share), "window")
+              .select("doc", "item").distinct().join(item_windows.withColumnRenamed("window", "sought"), "item"))
+    met = (likely.join(found, F.col("doc").eqNullSafe(F.col("id")) & (F.col("sought") == F.col("window")))
+           .withColumn("shift", F.col("at") - F.col("item_at")))
     kept_names = F.transform("names", lambda name: F.struct(name.alias("item_slots"), name.alias("slots")))
     pairs = F.array_distinct(F.concat(F.arrays_zip("item_slots", "slots"), kept_names))
     aligned = (met.withColumn("pairs", pairs).groupBy("id", "item", "shift").agg(F.collect_set(F.struct("item_at", "pairs")).alias("found"))

@@ -48,3 +48,18 @@ def test_words_beside_a_no_break_space_count_with_any_benchmark_size(spark):
     docs, items = (spark.createDataFrame([(1, item)], f"{name} long, text string") for name in ("doc_id", "item_id"))
     for bound in (1_000_000, 0):
         assert [r.share for r in find_leaks(docs, items, filter_windows=bound).collect()] == [1.0]
+
+
+def test_shared_phrases_bring_no_pair_about_and_lose_none(spark):
+    phrase = "which of the following statements about the subject is certainly true"
+    items = [(i, f"{phrase} " + " ".join(f"w{(i * k) % 53}x" for k in range(1, 13))) for i in range(1, 60)]
+    docs = [(i, f"intro {t} end") for i, t in items[::3]] + [(1000 + i, phrase + f" filler{i} text") for i in range(50)]
+    docs += [(2000 + i, t.rsplit(" ", 3)[0]) for i, t in items[::5]]
+    places = lambda text: {tuple(text.split()[i:i + 5]) for i in range(len(text.split()) - 4)}
+    want = set()
+    for i, item in items:
+        words = item.split()
+        spans = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+        want |= {(d, i) for d, text in docs if sum(s in places(text) for s in spans) >= 0.8 * len(spans)}
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want and len(want) > 20
