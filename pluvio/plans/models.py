@@ -88,7 +88,7 @@ def _fit_boosted(table_rows: DataFrame, kind: str):
     rows = _split(table_rows, kind)
     train = rows.where("split = 'train'")
     stats = sp.standard_stats(train).checkpoint()
-    scaled = sp.apply_standard(rows, stats).na.fill(0.0, subset=FEATURES_16)
+    scaled = sp.apply_standard(rows, stats)
     model = mdl.boosted_pipeline().fit(scaled.where("split = 'train'"))
     return model, stats, scaled.where("split = 'test'")
 
@@ -232,7 +232,7 @@ def score_rows(name: str, model, scaler, table_rows: DataFrame) -> DataFrame:
     if name == "random_forest":
         ready = table_rows.na.drop(subset=FEATURES_22)
     elif name == "xgboost":
-        ready = sp.apply_standard(table_rows, scaler).na.fill(0.0, subset=FEATURES_16)
+        ready = sp.apply_standard(table_rows, scaler)
     elif name == "lstm_cnn":
         windows = sp.sequence_next_step(table_rows.withColumnRenamed("label", "flood_risk"))
         ready = mdl.vectorised(_scale_windows(windows, scaler))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from pluvio.operators import metrics
-from pluvio.operators.features import FEATURES_22
+from pluvio.operators.features import FEATURES_16, FEATURES_22
+from pluvio.operators.models import boosted_pipeline, importances, positive_probability
 from pluvio.operators.splits import sequence_next_step, sequence_same_step, stratified_split
 from pluvio.plans import models
 from pluvio.plans.ingest import ingest_daily_observations
@@ -78,3 +79,16 @@ def test_a_failed_model_is_reported_and_stops_the_jobs_that_need_it(spark, sf001
     assert len(got) == 8 and all(r.status == "failed" and r.auc is None for r in got)
     with pytest.raises(ValueError, match="made up"):
         models.predict_proba(spark, sf001)
+
+
+def test_boosted_trees_learn_from_missing_values(spark):
+    """The label is 1 where one feature is missing or high, and nothing else tells it."""
+    noise = [((F.xxhash64("id", F.lit(i)) % 1000) / 500.0).alias(f) for i, f in enumerate(FEATURES_16)]
+    rows = spark.range(3000).select("id", *noise)
+    told, gap = FEATURES_16[3], F.xxhash64("id", F.lit("gap")) % 5 == 0
+    rows = rows.withColumn("label", (gap | (F.col(told) > 1)).cast("int"))
+    rows = rows.withColumn(told, F.when(~gap, F.col(told)).when(F.col("id") % 2 == 0, F.lit(float("nan"))))
+    model = boosted_pipeline(rounds=5).fit(rows.where("id < 2000"))
+    scored = positive_probability(model.transform(rows.where("id >= 2000")), "xgboost", ["label"])
+    assert scored.where("label != prediction").count() <= 20
+    assert importances(model, FEATURES_16, "xgboost", k=1)[0][2] == told
