@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from pluvio.plans import text, training
+from pluvio.plans import streams, text, training
 from pluvio.plans.common import table
 from pluvio.streaming.conditions import read_snapshot, stream_latest_conditions
 from pluvio.streaming.rollup import stream_daily_rollup
@@ -62,3 +62,14 @@ def test_streamed_conditions_equal_the_snapshot_job(spark, data_root):
     tables, run = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stream_latest_conditions(spark, tables, f"{run}/snapshot", f"{run}/checkpoint").awaitTermination()
     _same(read_snapshot(spark, f"{run}/snapshot"), text.refresh_weather_snapshot(spark, tables))
+
+
+def _stored_as_folders(spark, source, run, names):
+    for name in names:
+        table(spark, source, name).repartition(3).write.parquet(f"{run}/{name}.parquet")
+
+
+def test_readings_stored_as_a_folder_are_rolled_up(spark, data_root):
+    source, run = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stored_as_folders(spark, source, run, ("hourly_readings", "daily_readings", "flood_events"))
+    _same(streams.stream_daily_rollup(spark, run), training.rollup_hourly_to_daily(spark, source))
