@@ -73,3 +73,9 @@ def test_readings_stored_as_a_folder_are_rolled_up(spark, data_root):
     source, run = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _stored_as_folders(spark, source, run, ("hourly_readings", "daily_readings", "flood_events"))
     _same(streams.stream_daily_rollup(spark, run), training.rollup_hourly_to_daily(spark, source))
+
+
+def test_pages_stored_as_a_folder_reach_the_snapshot(spark, data_root):
+    source, run = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stored_as_folders(spark, source, run, ("weather_pages",))
+    _same(streams.stream_latest_conditions(spark, run), text.refresh_weather_snapshot(spark, source))
