@@ -26,10 +26,11 @@ FIELDS = ["temperature_text", "summary", "condition", "rain", "fine_dust", "ultr
 
 
 class _Node:
-    __slots__ = ("tag", "classes", "children", "parent")
+    # no link to the parent: a page's tree is then freed as soon as its fields are read
+    __slots__ = ("tag", "classes", "children")
 
-    def __init__(self, tag, classes, parent):
-        self.tag, self.classes, self.children, self.parent = tag, classes, [], parent
+    def __init__(self, tag, classes):
+        self.tag, self.classes, self.children = tag, classes, []
 
     def elements(self):
         return [c for c in self.children if isinstance(c, _Node)]
@@ -65,33 +66,31 @@ class _Node:
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#root", set(), None)
-        self.cur = self.root
+        self.root = _Node("#root", set())
+        self.open = [self.root]
 
     def handle_starttag(self, tag, attrs):
         classes = set()
         for k, v in attrs:
             if k == "class" and v:
                 classes.update(v.split())
-        node = _Node(tag, classes, self.cur)
-        self.cur.children.append(node)
+        node = _Node(tag, classes)
+        self.open[-1].children.append(node)
         if tag not in VOID_TAGS:
-            self.cur = node
+            self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS:
-            self.cur = self.cur.parent
+            self.open.pop()
 
     def handle_endtag(self, tag):
-        node = self.cur
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self.cur = node.parent
+        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag), None)
+        if at is not None:
+            del self.open[at:]
 
     def handle_data(self, data):
-        self.cur.children.append(data)
+        self.open[-1].children.append(data)
 
 
 def extract_fields(html: str | None) -> dict:

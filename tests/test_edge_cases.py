@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import datetime as dt
 
 import pytest
@@ -263,3 +264,13 @@ def test_first_rain_entry_decides():
     made = lambda *rain: '<div class="summary_list">' + "".join(map(entry.format, rain)) + "</div>"
     assert pages.extract_fields(made("0mm 30%", "5mm"))["rain"] == "0mm"
     assert pages.extract_fields(made("30%", "5mm"))["rain"] == "5mm"
+
+
+def test_a_page_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        assert pages.extract_fields("<div class='temperature_text'><b>7</div><p>open" * 20)["temperature_text"] == "7"
+        assert not any(isinstance(o, pages._Node) for o in gc.get_objects())
+    finally:
+        gc.enable()
