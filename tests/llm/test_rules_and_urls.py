@@ -54,7 +54,7 @@ def bucket(*words):
     return seed % quality_rules.BUCKETS
 
 
-@pytest.mark.parametrize("max_fit", [quality_rules.MAX_FIT, 120])
+@pytest.mark.parametrize("max_fit", [None, 120])
 def test_ratios_equal_plain_counts_of_a_bounded_sample(spark, max_fit):
     rng = random.Random(4)
     texts = [" ".join(rng.choice([f"w{rng.randrange(60_000)}", f"common{rng.randrange(20)}"]) for _ in range(400)) for _ in range(500)]
@@ -72,6 +72,13 @@ def test_ratios_equal_plain_counts_of_a_bounded_sample(spark, max_fit):
     assert [got[i] for i in range(len(texts))] == pytest.approx(want)
 
 
+def test_ratios_count_every_labelled_document(spark):
+    df = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'fine', 'poor') AS text")
+    labels = df.selectExpr("doc_id", "text = 'fine' AS good")
+    got = {r.bucket: r.ratio for r in quality_rules.log_ratios(df, labels).collect()}
+    assert got == pytest.approx({bucket("fine"): math.log(15_005 / 7_505), bucket("poor"): math.log(5 / 7_505)})
+
+
 def test_entries_apply_from_listing_to_removal(spark):
     day = lambda d: datetime(2024, 1, d)
     changes = [("Spam.example", "spam", day(5), True), ("spam.example", "spam", day(10), False), ("spam.example", "spam", day(20), True),
