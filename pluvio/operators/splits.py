@@ -124,25 +124,26 @@ def complete_sequence_rows(train: DataFrame) -> DataFrame:
     return train.na.drop(subset=SEQUENCE_9)
 
 
-def sequence_windows(train: DataFrame, size: int = 7, include_current: bool = False) -> DataFrame:
+def sequence_windows(train: DataFrame, size: int = 7, include_current: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Windows of ``size`` kept rows per station, before the row or ending at it.
 
     Rows with a NULL among the nine measures are dropped first; windows count
-    rows, not days, so they may span gaps.
+    rows, not days, so they may span gaps.  The columns named in ``carry`` stay
+    beside the window of their row.
     """
     rows = complete_sequence_rows(train)
     day = F.array(*[F.col(c) for c in SEQUENCE_9])
     lo, hi = (-(size - 1), 0) if include_current else (-size, -1)
     w = Window.partitionBy("station_id").orderBy("obs_date").rowsBetween(lo, hi)
-    win = rows.select("station_id", "obs_date", F.col("flood_risk").alias("label"),
+    win = rows.select("station_id", "obs_date", F.col("flood_risk").alias("label"), *carry,
                       F.collect_list(day).over(w).alias("window"))
     return win.where(F.size("window") == size)
 
 
-def sequence_next_step(train: DataFrame, size: int = 7) -> DataFrame:
-    return sequence_windows(train, size, False).select("station_id", "obs_date", "window", "label")
+def sequence_next_step(train: DataFrame, size: int = 7, carry: tuple[str, ...] = ()) -> DataFrame:
+    return sequence_windows(train, size, False, carry).select("station_id", "obs_date", "window", "label", *carry)
 
 
-def sequence_same_step(train: DataFrame, size: int = 7) -> DataFrame:
-    return sequence_windows(train, size, True).select(
-        "station_id", "obs_date", F.flatten("window").alias("features"), "label")
+def sequence_same_step(train: DataFrame, size: int = 7, carry: tuple[str, ...] = ()) -> DataFrame:
+    return sequence_windows(train, size, True, carry).select(
+        "station_id", "obs_date", F.flatten("window").alias("features"), "label", *carry)

@@ -1,8 +1,8 @@
 """Model jobs: train, evaluate, save, reload and score with the four classifiers.
 
 Training reads the labelled daily table once per session and table folder
-(checkpointed into the shared checkpoint folder, so a lost executor
-recomputes nothing upstream), fits each model on the stratified split's
+(stored with both splits in the shared checkpoint folder, so neither a lost
+executor nor another model repeats that work), fits each model on the stratified split's
 training rows, saves the pipeline and its scaling statistics under a run
 folder, and writes the hold-out predictions beside them.  Later jobs in the
 same session reuse the saved models instead of refitting.
@@ -48,12 +48,17 @@ def _key(spark: SparkSession, tables_dir: str) -> tuple:
 
 
 def labelled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training table, computed once per session and folder and checkpointed."""
+    """The training table, computed once per session and folder and stored.
+
+    ``stratified`` and ``chronological`` say on which side of each split a row is.
+    """
     k = _key(spark, tables_dir)
     if k not in _TABLES:
-        new_run_dir(spark, "models")
-        _TABLES[k] = training_rows(spark, tables_dir).withColumnRenamed("flood_risk", "label") \
-            .checkpoint()
+        folder = new_run_dir(spark, "training_table")
+        training_rows(spark, tables_dir).withColumnRenamed("flood_risk", "label").write.parquet(f"{folder}/rows")
+        rows = sp.chronological_split(spark.read.parquet(f"{folder}/rows")).withColumnRenamed("split", "chronological")
+        sp.stratified_split(rows, label="label").withColumnRenamed("split", "stratified").write.parquet(f"{folder}/split")
+        _TABLES[k] = spark.read.parquet(f"{folder}/split")
     return _TABLES[k]
 
 
@@ -65,13 +70,7 @@ def model_folder(spark: SparkSession, tables_dir: str) -> str:
 
 
 def _split(rows: DataFrame, kind: str) -> DataFrame:
-    if kind == "stratified":
-        return sp.stratified_split(rows, label="label")
-    return sp.chronological_split(rows)
-
-
-def _split_keys(table_rows: DataFrame, kind: str) -> DataFrame:
-    return _split(table_rows, kind).select(*KEY, "split")
+    return rows.withColumn("split", F.col(kind))
 
 
 # ---- per-model fitting -------------------------------------------------------
@@ -103,10 +102,9 @@ def _scale_windows(windows: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def _fit_next_day(table_rows: DataFrame, kind: str):
-    keys = _split_keys(table_rows, kind)
-    train_rows = table_rows.join(keys.where("split = 'train'"), KEY)
-    stats = sp.minmax_stats(train_rows).checkpoint()
-    windows = sp.sequence_next_step(table_rows.withColumnRenamed("label", "flood_risk")).join(keys, KEY)
+    rows = _split(table_rows, kind)
+    stats = sp.minmax_stats(rows.where("split = 'train'")).checkpoint()
+    windows = sp.sequence_next_step(rows.withColumnRenamed("label", "flood_risk"), carry=("split",))
     scaled = mdl.vectorised(_scale_windows(windows, stats))
     model = mdl.perceptron([63, 64, 2], passes=20).fit(scaled.where("split = 'train'"))
     return model, stats, scaled.where("split = 'test'")
@@ -127,8 +125,8 @@ def _array_stats(train: DataFrame) -> DataFrame:
 
 
 def _fit_same_day(table_rows: DataFrame, kind: str):
-    keys = _split_keys(table_rows, kind)
-    windows = sp.sequence_same_step(table_rows.withColumnRenamed("label", "flood_risk")).join(keys, KEY)
+    rows = _split(table_rows, kind)
+    windows = sp.sequence_same_step(rows.withColumnRenamed("label", "flood_risk"), carry=("split",))
     balanced = oversample_minority(windows.where("split = 'train'")).checkpoint()
     stats = _array_stats(balanced).checkpoint()
     model = mdl.perceptron([63, 64, 32, 2], passes=15).fit(

@@ -7,7 +7,7 @@ import pytest
 from pluvio.operators import metrics
 from pluvio.operators.features import FEATURES_16, FEATURES_22
 from pluvio.operators.models import boosted_pipeline, importances, positive_probability
-from pluvio.operators.splits import sequence_next_step, sequence_same_step, stratified_split
+from pluvio.operators.splits import chronological_split, sequence_next_step, sequence_same_step, stratified_split
 from pluvio.plans import models
 from pluvio.plans.ingest import ingest_daily_observations
 from pyspark.sql import functions as F
@@ -92,3 +92,10 @@ def test_boosted_trees_learn_from_missing_values(spark):
     scored = positive_probability(model.transform(rows.where("id >= 2000")), "xgboost", ["label"])
     assert scored.where("label != prediction").count() <= 20
     assert importances(model, FEATURES_16, "xgboost", k=1)[0][2] == told
+
+
+def test_the_stored_table_holds_both_splits(spark, sf001):
+    rows = models.labelled_table(spark, sf001)
+    for kind, split in (("stratified", stratified_split(rows, label="label")), ("chronological", chronological_split(rows))):
+        assert {r.split for r in split.select("split").distinct().collect()} == {"train", "test"}
+        assert split.where(F.col("split") != F.col(kind)).isEmpty()
