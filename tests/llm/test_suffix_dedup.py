@@ -56,3 +56,15 @@ def test_null_ids_come_last_and_empty_tables_pass(spark):
     df = spark.createDataFrame([(None, text), (3, text), (None, text)], "doc_id int, text string")
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeats(df).collect()) == [(0, 60), (0, 60), (3, 0)]
     assert remove_repeats(df.limit(0)).collect() == []
+
+
+def test_texts_without_a_common_passage_send_no_runs(spark, monkeypatch):
+    asked, answer = [], suffix_dedup._answer_runs
+    monkeypatch.setattr(suffix_dedup, "_answer_runs", lambda runs, places: asked.append(runs) or answer(runs, places))
+    rng = random.Random(3)
+    own = [(doc, f"{rng.getrandbits(4000):x}") for doc in range(40)]
+    copy = [(50, own[7][1])]
+    for rows, removed in ((own, 0), (own + copy, len(own[7][1]))):
+        left = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sum(r.n_removed for r in left.collect()) == removed
+        assert {d for r in asked.pop().collect() for d in suffix_dedup.unpacked_docs([r.doc])} == ({7, 50} if removed else set())
