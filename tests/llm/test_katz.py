@@ -20,42 +20,33 @@ def words_of(text):
 
 
 class Plain:
-    """The model by dictionaries: words with too small a share are one rare word, drawn by their own counts."""
+    """The model by dictionaries."""
 
-    def __init__(self, texts, share):
+    def __init__(self, texts):
         lines = [[*words_of(t), END] for t in texts]
         self.n = Counter(w for line in lines for w in line)
         self.total = self.n.total()
         self.left = discounts(Counter(self.n.values()))
-        self.name = lambda w: w if self.n[w] * share >= self.total and w in self.n else "RARE"
         self.own = {w: self.cut(c, self.left) / (self.total + 1) for w, c in self.n.items()}
         self.unseen = 1 - sum(self.own.values())
         self.pairs = defaultdict(Counter)
         for line in lines:
             for a, b in zip([END, *line], line, strict=False):
-                self.pairs[self.name(a)][self.name(b)] += 1
+                self.pairs[a][b] += 1
         self.pair_left = discounts(Counter(c for f in self.pairs.values() for c in f.values()))
-        self.named = Counter({"RARE": self.unseen})
-        for w, p in self.own.items():
-            self.named[self.name(w)] += p
 
     @staticmethod
     def cut(c, left):
         return c * left[min(c, len(left) - 1)]
 
     def probability(self, context, word):
-        a, b = self.name(context), self.name(word)
-        follow = self.pairs[a]
-        total = follow.total()
-        if set(follow) == set(self.named):
-            p = self.cut(follow[b], self.pair_left) / sum(self.cut(c, self.pair_left) for c in follow.values())
-        elif b in follow:
-            p = self.cut(follow[b], self.pair_left) / (total + 1)
-        elif follow:
-            p = (1 - sum(self.cut(c, self.pair_left) for c in follow.values()) / (total + 1)) / (1 - sum(self.named[w] for w in follow)) * self.named[b]
-        else:
-            p = self.named[b]
-        return p * self.own.get(word, self.unseen) / self.named["RARE"] if b == "RARE" else p
+        follow, own = self.pairs.get(context, {}), self.own.get(word, self.unseen)
+        if not follow:
+            return own
+        total = sum(follow.values())
+        if word in follow:
+            return self.cut(follow[word], self.pair_left) / (total + 1)
+        return (1 - sum(self.cut(c, self.pair_left) for c in follow.values()) / (total + 1)) / (1 - sum(self.own[w] for w in follow)) * own
 
     def score(self, text):
         line = [*words_of(text), END]
@@ -70,7 +61,7 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, share, pair_share):
     rng = random.Random(8)
     say = lambda n: " ".join(rng.choice(["The", "É", "w\x1fx", *[f"w{int(rng.paretovariate(0.7)) % 300}"] * 9]) + rng.choice(["", "\n", "\t"]) for _ in range(n))
     texts = [say(rng.randint(1, 80)) for _ in range(120)] + [None, "", " \n", "never heard", "the the the", say(4000)]
-    plain = Plain(texts[:100], share)
+    plain = Plain(texts[:100])
     for context in ("w1", "w2", END, "w299", "never"):
         assert sum(plain.probability(context, w) for w in [*plain.n, "never"]) == pytest.approx(1)
     rows = [*enumerate(texts), (None, "w1 w2"), (3, texts[3])]
