@@ -81,3 +81,12 @@ def test_an_empty_corpus_knows_nothing(spark):
     got = {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in score_texts(df, model).collect()}
     assert got == {"a": (3, 0, 0.0, 0.0), "b": (1, 0, 0.0, 0.0)}
     assert score_texts(df.limit(0), model).count() == 0
+
+
+def test_sizes_are_summed_without_a_row_for_each(spark):
+    """Each task writes a row for every other task, so a row per size and row would outgrow the pairs."""
+    rows = spark.createDataFrame([([0, i, 1, 0, 0, 0, 2],) for i in range(10)], "sizes array<long>")
+    got = katz._sizes(rows)
+    assert tuple(got.first()) == (0, 45, 10, 0, 0, 0, 20)
+    assert tuple(katz._sizes(rows.limit(0)).first()) == (0,) * 7
+    assert "Generate" not in got._jdf.queryExecution().toString()
